@@ -97,9 +97,10 @@ def dim_shifts(shifts: DataFrame, start_fixes=START_FIXES, end_fixes=END_FIXES)
     return out.select("ShiftKey", "ShiftID", "ShiftStart", "ShiftEnd")
 
 
-def patient_attributes(rows: DataFrame) -> DataFrame:
-    """The four tracked patient values, cleansed, beside the patient ID."""
+def patient_attributes(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The four tracked patient values, cleansed, beside the patient ID and ``keep``."""
     return rows.select(
+        *keep,
         F.col("ID").cast("long").alias("PatientID"),
         full_name("FName", "LName").alias("PatientFullName"),
         text_attribute("City").alias("PatientCity"),
