@@ -124,6 +124,7 @@ def _bind_site(lines: DataFrame, site: str, header: str, constants: dict[str, st
     return lines.filter(F.col("site") == site).select(
         "file_name",
         "line_no",
+        "landed_at",
         "site",
         "visit_day",
         "line",
@@ -185,6 +186,7 @@ def type_fields(staged: DataFrame) -> DataFrame:
     return staged.select(
         "file_name",
         "line_no",
+        "landed_at",
         "site",
         "visit_day",
         "line",

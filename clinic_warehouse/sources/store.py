@@ -120,8 +120,15 @@ class TableStore:
         return name.split("_", 1)[1] if "_" in name else None
 
     # Append batches ----------------------------------------------------
-    def append(self, df: DataFrame, table: str) -> tuple[str, int]:
-        path = f"{self.table_path(table)}/batch{new_stamp()}"
+    def append(self, df: DataFrame, table: str, batch: str | None = None) -> tuple[str, int]:
+        """Append ``df`` as a new batch of ``table``.
+
+        A named ``batch`` (for example a stream epoch) is written once: if a
+        committed batch of that name exists, nothing is written again.
+        """
+        path = f"{self.table_path(table)}/batch{batch or new_stamp()}"
+        if batch is not None and self.files.committed(path):
+            return path, -1
         obs = Observation(f"rows_{table}_{path.rsplit('/', 1)[-1]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
