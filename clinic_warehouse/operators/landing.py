@@ -37,10 +37,12 @@ SITE_LAYOUTS = {
 SITE_CONSTANTS = {"Alder": {"Clinic": "1"}}
 
 STAGED_FIELDS = ["Time", "Clinic", "Patient", "Doctor", "Procedure", "Charge"]
-FILE_NAME_PATTERN = r"^(.+)/([^/]+)/([0-9]{8})Visits\.csv$"
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
-ID_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+# Patterns end in \z (end of input): Java's $ would also accept a trailing
+# line terminator such as a stray carriage return.
+FILE_NAME_PATTERN = r"^(.+)/([^/]+)/([0-9]{8})Visits\.csv\z"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
+ID_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 REJECT_REASONS = ("layout", "field_count", "empty", "time", "number")
 
 STAGE_COLUMNS = ["file_name", "line_no", "site", "visit_day", *STAGED_FIELDS]
