@@ -35,7 +35,7 @@ from clinic_warehouse.operators.dimensions import (
     PATIENT_TRACKED,
     patient_attributes,
 )
-from clinic_warehouse.operators.keys import assign_keys
+from clinic_warehouse.operators.keys import assign_keys_counted
 from clinic_warehouse.schemas import CONTRACTS
 
 SNAPSHOT_COLUMNS = ["SnapshotDate", "ID", "FName", "LName", "City", "State", "ZipCode"]
@@ -95,34 +95,36 @@ def _same(a: str, b: str):
     )
 
 
-def scd2_apply(
-    history: DataFrame,
+def scd2_step(
+    current: DataFrame,
     snapshot: DataFrame,
     as_of: dt.date,
     next_key: int,
-) -> DataFrame:
-    """The next state of the history after applying one day's snapshot.
+) -> tuple[DataFrame, DataFrame, int]:
+    """Apply one day's snapshot to the current versions only.
 
+    Returns (the next current versions, the versions closed by this snapshot,
+    the number of versions opened). Closed versions never change again, so a
+    history store can append them and rewrite only the current versions.
     ``snapshot`` holds PatientID, the tracked values and ``_skip``, one row per
     patient (as made by ``accepted_snapshot_rows`` for that day).
     """
     d = F.lit(as_of).cast("date")
-    is_current = F.col("IsCurrent").eqNullSafe(F.lit(1))
-    closed_before = history.filter(~is_current)
-    cur = history.filter(is_current)
     src = snapshot.select("PatientID", *PATIENT_TRACKED, "_skip")
-    j = cur.alias("c").join(src.alias("s"), F.col("c.PatientID") == F.col("s.PatientID"), "full_outer")
+    j = current.alias("c").join(src.alias("s"), F.col("c.PatientID") == F.col("s.PatientID"), "full_outer")
     has_c = F.col("c.PatientKey").isNotNull()
     has_s = F.col("s._skip").isNotNull()
     skip = F.coalesce(F.col("s._skip"), F.lit(False))
     same = _same("c", "s")
     close = has_c & (~has_s | (~skip & ~same))
     opens = has_s & ~skip & (~has_c | ~same)
+    kept_cols = [F.col(f"c.{c}").alias(c) for c in PATIENT_COLUMNS]
 
-    existing = j.filter(has_c).select(
+    kept = j.filter(has_c & ~close).select(*kept_cols)
+    closed = j.filter(close).select(
         *[F.col(f"c.{c}").alias(c) for c in ["PatientKey", "PatientID", *PATIENT_TRACKED, "StartDate"]],
-        F.when(close, d).otherwise(F.col("c.EndDate")).alias("EndDate"),
-        F.when(close, F.lit(0)).otherwise(F.col("c.IsCurrent")).cast("int").alias("IsCurrent"),
+        d.alias("EndDate"),
+        F.lit(0).cast("int").alias("IsCurrent"),
     )
     opened = j.filter(opens).select(
         F.col("s.PatientID").alias("PatientID"),
@@ -131,12 +133,25 @@ def scd2_apply(
         F.lit(None).cast("date").alias("EndDate"),
         F.lit(1).cast("int").alias("IsCurrent"),
     )
-    keyed = assign_keys(opened, ["PatientID"], "PatientKey", start=next_key).select(*PATIENT_COLUMNS)
-    return (
-        closed_before.select(*PATIENT_COLUMNS)
-        .unionByName(existing.select(*PATIENT_COLUMNS))
-        .unionByName(keyed)
-    )
+    keyed, n_opened = assign_keys_counted(opened, ["PatientID"], "PatientKey", start=next_key)
+    next_current = kept.unionByName(keyed.select(*PATIENT_COLUMNS))
+    return next_current, closed.select(*PATIENT_COLUMNS), n_opened
+
+
+def scd2_apply(
+    history: DataFrame,
+    snapshot: DataFrame,
+    as_of: dt.date,
+    next_key: int,
+) -> DataFrame:
+    """The next state of the whole history after applying one day's snapshot.
+
+    Versions closed earlier pass through untouched; only current versions
+    take part in the join with the snapshot.
+    """
+    is_current = F.col("IsCurrent").eqNullSafe(F.lit(1))
+    nxt, closed, _ = scd2_step(history.filter(is_current), snapshot, as_of, next_key)
+    return history.filter(~is_current).select(*PATIENT_COLUMNS).unionByName(closed).unionByName(nxt)
 
 
 def snapshot_changes(history: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ A global ``row_number()`` sends every row to one task, and
 2. checkpoint, which pins the sampled range bounds and the partition contents,
    so a retried or lost task recomputes the same rows in the same order;
 3. count the rows of each partition (one small aggregate, one row per
-   partition), and turn the counts into starting offsets;
+   partition; this job also writes the checkpoint), and turn the counts into
+   starting offsets;
 4. number the rows inside each partition and add the partition's offset.
 
 Step 4 reads a row's position inside its partition from
@@ -24,6 +25,25 @@ from pyspark.sql import functions as F
 
 from clinic_warehouse.session import ensure_checkpoint_dir
 
+# Rows per range partition are sized for about this many input bytes.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 20_000
+
+
+def planned_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Range partitions for ``df`` from the optimizer's size estimate.
+
+    A small input gets one partition, which also spares the sampling job that
+    finds range bounds; a large one gets one partition per ``target_bytes``.
+    Without an estimate, the session's shuffle partition count is used.
+    """
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return default
+    return max(1, min(MAX_PARTITIONS, -(-size // target_bytes)))
+
 
 def assign_keys(
     df: DataFrame,
@@ -37,13 +57,24 @@ def assign_keys(
     ``order_by`` must identify rows uniquely for the keys to be deterministic;
     the result does not depend on how the input is partitioned.
     """
+    return assign_keys_counted(df, order_by, key, start, partitions)[0]
+
+
+def assign_keys_counted(
+    df: DataFrame,
+    order_by: list[str],
+    key: str,
+    start: int = 1,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``assign_keys`` and the number of rows keyed, which the offsets already know."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or planned_partitions(df)
     ordered = (
         df.repartitionByRange(max(1, n), *order_by)
         .sortWithinPartitions(*order_by)
-        .checkpoint(eager=True)
+        .checkpoint(eager=False)
     )
     placed = ordered.select(
         "*",
@@ -63,8 +94,9 @@ def assign_keys(
         offsets.append((part, running))
         running += rows
     offsets_df = spark.createDataFrame(offsets, "_key_part int, _key_offset long")
-    return (
+    keyed = (
         placed.join(F.broadcast(offsets_df), "_key_part", "inner")
         .withColumn(key, F.col("_key_offset") + F.col("_key_pos"))
         .drop("_key_part", "_key_pos", "_key_offset")
     )
+    return keyed, running - start

@@ -109,21 +109,45 @@ def landed_files(latest: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS) -> D
     )
 
 
-def _bind_site(lines: DataFrame, site: str, header: str, constants: dict[str, str]) -> DataFrame:
-    """Lines of one site's files with fields bound by position to that site's layout."""
-    names = header.split(",")
+def bind_fields(
+    lines: DataFrame,
+    layouts: dict[str, str] = SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = SITE_CONSTANTS,
+) -> DataFrame:
+    """Lines with fields bound by position to their own site's layout.
+
+    Every site is read with its own layout: a field's position, the field
+    count, and the constants a site leaves out all depend on the line's site.
+    The layouts are applied in one pass over the lines (one ``CASE`` per
+    field over the sites) rather than as one filtered scan per site, which
+    would read and shuffle the landing zone once per layout.
+    """
     fields = F.split(strip_line_end(F.col("line")), ",", -1)
+    site = F.col("site")
+
+    def by_site(values: dict[str, Column]) -> Column:
+        out = None
+        for s, v in values.items():
+            out = F.when(site == s, v) if out is None else out.when(site == s, v)
+        return out
 
-    def field(name: str) -> Column:
+    def field(names: list[str], name: str, consts: dict[str, str]) -> Column:
         if name in names:
             v = F.trim(fields.getItem(names.index(name)))
             return F.when(v != "", v)
-        if name in constants:
-            return F.lit(constants[name])
+        if name in consts:
+            return F.lit(consts[name])
         return F.lit(None).cast("string")
 
-    count_ok = F.size(fields) == len(names)
-    return lines.filter(F.col("site") == site).select(
+    layout_names = {s: h.split(",") for s, h in layouts.items()}
+    count_ok = F.coalesce(
+        by_site({s: F.size(fields) == len(n) for s, n in layout_names.items()}), F.lit(False)
+    )
+    bound = {
+        name: by_site({s: field(n, name, constants.get(s, {})) for s, n in layout_names.items()})
+        for name in STAGED_FIELDS
+    }
+    return lines.select(
         "file_name",
         "line_no",
         "landed_at",
@@ -131,7 +155,7 @@ def _bind_site(lines: DataFrame, site: str, header: str, constants: dict[str, st
         "visit_day",
         "line",
         count_ok.alias("_count_ok"),
-        *[F.when(count_ok, field(n)).alias(n) for n in STAGED_FIELDS],
+        *[F.when(count_ok, bound[n]).alias(n) for n in STAGED_FIELDS],
     )
 
 
@@ -149,11 +173,7 @@ def classify_lines(
     files = landed_files(latest, layouts)
     accepted = files.filter("header_ok").select("file_name", "site", "visit_day")
     data = latest.filter(F.col("line_no") >= 2).join(accepted, "file_name", "inner")
-    bound = reduce(
-        lambda a, b: a.unionByName(b),
-        [_bind_site(data, s, h, constants.get(s, {})) for s, h in layouts.items()],
-    )
-    return type_fields(bound), files
+    return type_fields(bind_fields(data, layouts, constants)), files
 
 
 def _long(c: Column) -> Column:
@@ -241,26 +261,44 @@ def rejected_lines(classified: DataFrame, files: DataFrame) -> DataFrame:
     return bad_files.unionByName(bad_lines)
 
 
-def visit_value_bounds(rows: DataFrame) -> Column:
-    """A filter on the visits table that keeps only days the batch can match."""
-    b = rows.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).first()
-    if b is None or b["lo"] is None:
-        return F.lit(False)
-    return F.col("Date").between(F.lit(b["lo"]), F.lit(b["hi"]))
+BATCH_BROADCAST_ROWS = 5_000_000
+
+
+def _values_match(a: str, b: str) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}") == F.col(f"{b}.{c}") for c in VISIT_VALUES])
 
 
-def new_visits(source: DataFrame, target: DataFrame, prune: bool = True) -> DataFrame:
+def new_visits(
+    source: DataFrame,
+    target: DataFrame,
+    prune: bool = True,
+    broadcast_rows: int = BATCH_BROADCAST_ROWS,
+) -> DataFrame:
     """Source rows equal to no target row on all six values (plain equality).
 
     A target row with a NULL in any value matches nothing, and duplicates in
-    the source are all kept. With ``prune``, the target is first cut to the
-    source's date range, which parquet row-group statistics skip cheaply.
+    the source are all kept.
+
+    The target is the whole visits table and the source one load's rows, so
+    the target is never shuffled when the load is small: the source's
+    distinct value tuples (counted first, and broadcast only under
+    ``broadcast_rows``) probe a scan of the target restricted to the load's
+    date range (which Parquet row-group statistics skip cheaply), and only
+    the few matching target rows meet the source in the final anti join.
+    A larger load falls back to a shuffled anti join.
     """
     t = target.select(*VISIT_VALUES)
+    profile = source.agg(
+        F.min("Date").alias("lo"), F.max("Date").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
+    if profile["n"] == 0:
+        return source
     if prune:
-        t = t.filter(visit_value_bounds(source))
-    cond = reduce(lambda a, b: a & b, [F.col(f"s.{c}") == F.col(f"t.{c}") for c in VISIT_VALUES])
-    return source.alias("s").join(t.alias("t"), cond, "left_anti")
+        t = t.filter(F.col("Date").between(F.lit(profile["lo"]), F.lit(profile["hi"])))
+    if profile["n"] <= broadcast_rows:
+        keys = source.select(*VISIT_VALUES).dropDuplicates()
+        t = t.alias("t").join(F.broadcast(keys).alias("k"), _values_match("t", "k"), "left_semi")
+    return source.alias("s").join(t.alias("t"), _values_match("s", "t"), "left_anti")
 
 
 def merge_visits(target: DataFrame, source: DataFrame, prune: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,24 @@
 """The type-2 patient history load: apply full snapshots in date order.
 
-Each applied snapshot is written as a new version of the history, tagged
-with the day it brings the history up to. A run starts from the newest
-committed version and applies only later snapshots, so a run that stopped
-half way resumes at the first snapshot not yet applied, and the last good
-version stays readable throughout.
+The history is kept as two tables in a ``TableStore``:
+
+- ``<table>_closed``: closed versions, appended once per applied snapshot
+  (a batch named after the snapshot day). A closed version never changes, so
+  it is written once and never rewritten, however long the history grows.
+- ``<table>_current``: the current versions, one row per live patient,
+  written as a new version per applied snapshot and tagged with its day.
+
+Each snapshot is applied with one full outer join of the current versions
+with that day's rows. The history is the union of the two tables. A run
+starts from the newest current version and applies only later snapshots, so a
+run that stopped half way resumes at the first snapshot not yet applied; the
+closed batch of a day is written before that day's current version and is
+skipped if already committed, so a restart never appends it twice, and the
+last good state stays readable throughout.
 
 Before the loop, the snapshots are checked once: conflicting rows for one
 patient on one day go to a rejects table, and the accepted, cleansed rows are
-written partitioned by snapshot day, so each step of the loop reads only its
-own day's partition.
+written partitioned by snapshot day, so each step reads only its own day.
 """
 
 from __future__ import annotations
@@ -20,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_warehouse.operators import history as H
+from clinic_warehouse.operators.dimensions import PATIENT_COLUMNS
 from clinic_warehouse.operators.facts import Dim
 from clinic_warehouse.sources.store import TableStore, new_stamp
 
@@ -32,6 +42,20 @@ def _through(tag: str | None) -> dt.date | None:
     return dt.datetime.strptime(tag[len("through"):], "%Y%m%d").date()
 
 
+def read_history(spark: SparkSession, store: TableStore, table: str = HISTORY_TABLE) -> DataFrame | None:
+    """The kept history: the closed versions up to the newest current state, plus that state."""
+    latest = store.latest_version(f"{table}_current")
+    if latest is None:
+        return None
+    done = f"{_through(TableStore.version_tag(latest)):%Y%m%d}"
+    out = store.read(latest).select(*PATIENT_COLUMNS)
+    closed = [p for p in store.batches(f"{table}_closed") if p.rsplit("through", 1)[-1] <= done]
+    if closed:
+        older = spark.read.schema(H.history_schema()).parquet(*closed).select(*PATIENT_COLUMNS)
+        out = older.unionByName(out)
+    return out
+
+
 def load_patient_history(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -43,30 +67,35 @@ def load_patient_history(
 
     ``until`` stops after the last snapshot on or before that day.
     """
-    rejects_path, _ = store.write_version(H.snapshot_rejects(snapshots), f"{table}_rejects")
-    accepted = H.accepted_snapshot_rows(snapshots)
+    store.write_version(H.snapshot_rejects(snapshots), f"{table}_rejects")
     accepted_path = f"{store.table_path(table + '_accepted')}/v{new_stamp()}"
-    accepted.write.partitionBy("SnapshotDate").parquet(accepted_path)
+    H.accepted_snapshot_rows(snapshots).write.partitionBy("SnapshotDate").parquet(accepted_path)
     accepted = spark.read.parquet(accepted_path)
 
     days = sorted(r[0] for r in snapshots.select("SnapshotDate").distinct().collect())
-    latest = store.latest_version(table)
+    latest = store.latest_version(f"{table}_current")
     if latest is None:
-        hist = spark.createDataFrame([], H.history_schema())
-        done, rows = None, 0
+        current = spark.createDataFrame([], H.history_schema())
+        done, next_key = None, 1
     else:
-        hist = store.read(latest)
-        done, rows = _through(TableStore.version_tag(latest)), None
+        current = store.read(latest)
+        done = _through(TableStore.version_tag(latest))
+        next_key = None
     for day in days:
         if (done is not None and day <= done) or (until is not None and day > until):
             continue
-        next_key = (hist.agg(F.max("PatientKey")).first()[0] or 0) + 1
+        if next_key is None:
+            next_key = (read_history(spark, store, table).agg(F.max("PatientKey")).first()[0] or 0) + 1
         snap = accepted.filter(F.col("SnapshotDate") == F.lit(day))
-        path, rows = store.write_version(
-            H.scd2_apply(hist, snap, day, next_key), table, tag=f"through{day:%Y%m%d}"
-        )
-        hist = store.read(path)
-    return Dim(hist, rows)
+        nxt, closed, opened = H.scd2_step(current, snap, day, next_key)
+        store.append(closed, f"{table}_closed", batch=f"through{day:%Y%m%d}")
+        path, _ = store.write_version(nxt, f"{table}_current", tag=f"through{day:%Y%m%d}")
+        current = store.read(path)
+        next_key += opened
+    history = read_history(spark, store, table)
+    if history is None:
+        history = spark.createDataFrame([], H.history_schema())
+    return Dim(history, None)
 
 
 def snapshot_rejects_table(store: TableStore, table: str = HISTORY_TABLE) -> DataFrame | None:

@@ -12,6 +12,8 @@ until every audit passes, readers keep seeing the last good load.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +27,8 @@ from clinic_warehouse.sources.store import TableStore
 
 DIMENSIONS = ("DimClinics", "DimDates", "DimDoctors", "DimPatients", "DimProcedures", "DimShifts")
 FACTS = ("FactDoctorShifts", "FactVisits")
+VISIT_DIMENSIONS = ("DimClinics", "DimDates", "DimPatients", "DimDoctors", "DimProcedures")
+SHIFT_DIMENSIONS = ("DimClinics", "DimDates", "DimShifts", "DimDoctors")
 
 
 class LoadFailed(RuntimeError):
@@ -82,24 +86,51 @@ class WarehouseBuild:
         self.paths: dict[str, str] = {}
         self.rows: dict[str, int] = {}
         self.steps: list[Step] = []
+        self._lock = threading.RLock()
+        self._table_locks: dict[str, threading.Lock] = {}
 
     # Steps ------------------------------------------------------------------
+    def _record(self, step: Step) -> None:
+        with self._lock:
+            self.steps.append(step)
+
+    def _table_lock(self, name: str) -> threading.Lock:
+        with self._lock:
+            return self._table_locks.setdefault(name, threading.Lock())
+
     def _run(self, step: str, target: str, fn):
         try:
             return fn()
         except LoadFailed:
             raise
         except Exception as exc:
-            self.steps.append(Step(step, target, -1, detail=f"{type(exc).__name__}: {exc}"[:500]))
+            self._record(Step(step, target, -1, detail=f"{type(exc).__name__}: {exc}"[:500]))
             raise LoadFailed(f"{step} {target} failed: {exc}", self.steps) from exc
 
     def _write(self, df: DataFrame, name: str, step: str, dropped: dict | None = None) -> Dim:
         path, rows = self.store.write_version(df, name)
-        self.paths[name], self.rows[name] = path, rows
+        with self._lock:
+            self.paths[name], self.rows[name] = path, rows
         total_dropped = sum(dropped.values()) if dropped is not None else None
-        self.steps.append(Step(step, name, 1, rows, total_dropped, dropped_by_reason=dropped or {}))
+        self._record(Step(step, name, 1, rows, total_dropped, dropped_by_reason=dropped or {}))
         return Dim(self.store.read(path), rows)
 
+    def prepare(self, names) -> None:
+        """Build the named tables that are not built yet, concurrently.
+
+        Independent dimensions are separate Spark jobs; submitting them from
+        several driver threads lets the scheduler run their tasks side by
+        side instead of one small job after another.
+        """
+        todo = [n for n in names if n not in self.paths]
+        if len(todo) <= 1:
+            for n in todo:
+                self.table(n)
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for f in [pool.submit(self.table, n) for n in todo]:
+                f.result()
+
     def _dimension_frame(self, name: str) -> DataFrame:
         src = self.sources
         if name == "DimClinics":
@@ -119,12 +150,14 @@ class WarehouseBuild:
         raise KeyError(name)
 
     def dim(self, name: str) -> Dim:
-        if name in self.paths:
-            return Dim(self.store.read(self.paths[name]), self.rows[name])
-        return self._run("fill", name, lambda: self._write(self._dimension_frame(name), name, "fill"))
+        with self._table_lock(name):
+            if name in self.paths:
+                return Dim(self.store.read(self.paths[name]), self.rows[name])
+            return self._run("fill", name, lambda: self._write(self._dimension_frame(name), name, "fill"))
 
     def matched_visits(self) -> DataFrame:
         """Every visit with its keys and drop reason, over the written dimensions."""
+        self.prepare(VISIT_DIMENSIONS)
         return facts.match_visits(
             self.sources["visits"],
             self.dim("DimClinics"),
@@ -137,6 +170,7 @@ class WarehouseBuild:
         )
 
     def matched_doctor_shifts(self) -> DataFrame:
+        self.prepare(SHIFT_DIMENSIONS)
         return facts.match_doctor_shifts(
             self.sources["doctor_shifts"],
             self.dim("DimClinics"),
@@ -156,11 +190,16 @@ class WarehouseBuild:
             fact = facts.top_visits(fact, self.limit)
         path, rows = self.store.write_version(fact, name)
         dropped = {r: int(obs.get[r]) for r in reasons}
-        self.paths[name], self.rows[name] = path, rows
-        self.steps.append(Step("fill", name, 1, rows, sum(dropped.values()), dropped_by_reason=dropped))
+        with self._lock:
+            self.paths[name], self.rows[name] = path, rows
+        self._record(Step("fill", name, 1, rows, sum(dropped.values()), dropped_by_reason=dropped))
         return Dim(self.store.read(path), rows)
 
     def fact(self, name: str) -> Dim:
+        with self._table_lock(name):
+            return self._fact(name)
+
+    def _fact(self, name: str) -> Dim:
         if name in self.paths:
             return Dim(self.store.read(self.paths[name]), self.rows[name])
         if name == "FactVisits":
@@ -181,6 +220,8 @@ class WarehouseBuild:
         return (self.fact(name) if name in FACTS else self.dim(name)).df
 
     def tables(self) -> dict[str, DataFrame]:
+        self.prepare(DIMENSIONS)
+        self.prepare(FACTS)
         return {name: self.table(name) for name in (*DIMENSIONS, *FACTS)}
 
     # Audits and publish -----------------------------------------------------
@@ -205,7 +246,7 @@ class WarehouseBuild:
             }
             for name, n in counts.items():
                 status = 1 if n == 0 else -1
-                self.steps.append(Step("audit", name, status, detail=f"{n} violations"))
+                self._record(Step("audit", name, status, detail=f"{n} violations"))
                 if n:
                     raise LoadFailed(f"audit {name} found {n} violations", self.steps)
             return results
@@ -214,16 +255,14 @@ class WarehouseBuild:
 
     def publish(self) -> str:
         path = self._run("publish", "warehouse", lambda: self.store.publish(dict(self.paths)))
-        self.steps.append(Step("publish", "warehouse", 1, detail=path))
+        self._record(Step("publish", "warehouse", 1, detail=path))
         return path
 
     def run(self) -> "WarehouseBuild":
         """The full load: flush, six dimensions, two facts, audits, publish."""
-        self.steps.append(Step("flush", "warehouse", 1, detail="new table versions"))
-        for name in DIMENSIONS:
-            self.dim(name)
-        for name in FACTS:
-            self.fact(name)
+        self._record(Step("flush", "warehouse", 1, detail="new table versions"))
+        self.prepare(DIMENSIONS)
+        self.prepare(FACTS)
         self.audit()
         self.publish()
         return self

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from clinic_warehouse.operators import audits
@@ -126,9 +127,15 @@ def test_history_audit_is_clean_and_finds_overlaps(spark, scratch):
 
 def test_restart_resumes_at_first_unapplied_snapshot(spark, scratch):
     _, store, df = _run(spark, EDGE_ROWS, scratch, until=D1)
-    assert len(store.versions("DimPatientsHistory")) == 1
+    assert len(store.versions("DimPatientsHistory_current")) == 1
+    # Simulate a stop after day 2's closed versions were appended but before
+    # day 2's current versions were written.
+    day2 = H.accepted_snapshot_rows(df).filter(F.col("SnapshotDate") == F.lit(D2))
+    current = store.read_latest("DimPatientsHistory_current")
+    _, closed, _ = H.scd2_step(current, day2, D2, 1000)
+    store.append(closed, "DimPatientsHistory_closed", batch="through20200102")
     resumed = load_patient_history(spark, df, store).df
-    assert len(store.versions("DimPatientsHistory")) == 3
+    assert len(store.versions("DimPatientsHistory_current")) == 3
     assert sorted(tuple(r) for r in resumed.collect()) == model_history(EDGE_ROWS)
 
 
