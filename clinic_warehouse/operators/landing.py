@@ -181,31 +181,41 @@ def _long(c: Column) -> Column:
 
 
 def type_fields(staged: DataFrame) -> DataFrame:
-    """Typed visit values and the first failing check of each staged line."""
+    """Typed visit values and the first failing check of each staged line.
+
+    Each check and conversion is computed once, then the reason from the
+    checks, then the typed columns from the reason, so no expression is
+    repeated inside another.
+    """
     t = F.col("Time")
-    hour = F.regexp_extract(t, TIME_PATTERN, 1)
-    minute = F.regexp_extract(t, TIME_PATTERN, 2)
-    second = F.regexp_extract(t, TIME_PATTERN, 4)
-    time_ok = t.rlike(TIME_PATTERN)
-    clinic_no = _long(F.col("Clinic"))
-    clinic = F.try_multiply(clinic_no, F.lit(100).cast("long"))
-    charge = F.when(F.col("Charge").rlike(MONEY_PATTERN), F.col("Charge").try_cast("decimal(19,4)"))
-    ids = [_long(F.col(c)) for c in ("Patient", "Doctor", "Procedure")]
-    numbers_ok = reduce(lambda a, b: a & b, [x.isNotNull() for x in [clinic, *ids, charge]])
+    typed = staged.select(
+        "*",
+        t.rlike(TIME_PATTERN).alias("_time_ok"),
+        F.regexp_extract(t, TIME_PATTERN, 1).alias("_hour"),
+        F.regexp_extract(t, TIME_PATTERN, 2).alias("_minute"),
+        F.regexp_extract(t, TIME_PATTERN, 4).alias("_second"),
+        F.try_multiply(_long(F.col("Clinic")), F.lit(100).cast("long")).alias("_clinic"),
+        *[_long(F.col(c)).alias(f"_{c.lower()}") for c in ("Patient", "Doctor", "Procedure")],
+        F.when(F.col("Charge").rlike(MONEY_PATTERN), F.col("Charge").try_cast("decimal(19,4)")).alias("_charge"),
+    )
+    numbers = ["_clinic", "_patient", "_doctor", "_procedure", "_charge"]
+    numbers_ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in numbers])
     empty = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in STAGED_FIELDS])
-    reason = (
+    reasoned = typed.withColumn(
+        "reason",
         F.when(~F.col("_count_ok"), "field_count")
         .when(empty, "empty")
-        .when(~time_ok, "time")
-        .when(~numbers_ok, "number")
+        .when(~F.col("_time_ok"), "time")
+        .when(~numbers_ok, "number"),
     )
+    ok = F.col("reason").isNull()
     date = visit_timestamp(
         "visit_day",
-        hour.cast("int"),
-        minute.cast("int"),
-        F.when(second == "", F.lit("0")).otherwise(second).cast("int"),
+        F.col("_hour").cast("int"),
+        F.col("_minute").cast("int"),
+        F.when(F.col("_second") == "", F.lit("0")).otherwise(F.col("_second")).cast("int"),
     )
-    return staged.select(
+    return reasoned.select(
         "file_name",
         "line_no",
         "landed_at",
@@ -213,12 +223,14 @@ def type_fields(staged: DataFrame) -> DataFrame:
         "visit_day",
         "line",
         *STAGED_FIELDS,
-        reason.alias("reason"),
-        F.when(reason.isNull(), date).alias("Date"),
-        F.when(reason.isNull(), clinic).alias("ClinicCode"),
-        *[F.when(reason.isNull(), x).alias(f"{c}Id") for x, c in zip(ids, ("Patient", "Doctor", "Procedure"))],
-        F.when(reason.isNull(), charge).alias("ChargeValue"),
-        F.col("_count_ok"),
+        "reason",
+        F.when(ok, date).alias("Date"),
+        F.when(ok, F.col("_clinic")).alias("ClinicCode"),
+        F.when(ok, F.col("_patient")).alias("PatientId"),
+        F.when(ok, F.col("_doctor")).alias("DoctorId"),
+        F.when(ok, F.col("_procedure")).alias("ProcedureId"),
+        F.when(ok, F.col("_charge")).alias("ChargeValue"),
+        "_count_ok",
     )
 
 
