@@ -186,10 +186,13 @@ class WarehouseBuild:
             obs, *[F.count_if(F.col("drop_reason") == r).alias(r) for r in reasons]
         )
         fact = to_fact(observed)
-        if name == "FactVisits" and self.limit is not None:
-            fact = facts.top_visits(fact, self.limit)
         path, rows = self.store.write_version(fact, name)
         dropped = {r: int(obs.get[r]) for r in reasons}
+        if name == "FactVisits" and self.limit is not None and rows > self.limit:
+            # Cap from the written fact: its row count is known, and ranking
+            # reads the written table instead of recomputing the joins.
+            capped = facts.top_visits(self.store.read(path), self.limit, rows)
+            path, rows = self.store.write_version(capped, name)
         with self._lock:
             self.paths[name], self.rows[name] = path, rows
         self._record(Step("fill", name, 1, rows, sum(dropped.values()), dropped_by_reason=dropped))
@@ -238,12 +241,17 @@ class WarehouseBuild:
                 ),
                 "checks": audits.audit_checks(tables),
             }
-            counts = {
-                "foreign_keys": results["foreign_keys"].agg(F.sum("violations")).first()[0] or 0,
-                "not_null": results["not_null"].agg(F.sum("null_rows")).first()[0] or 0,
-                "primary_keys": results["primary_keys"].agg(F.sum("repeated_keys")).first()[0] or 0,
-                "checks": results["checks"].agg(F.sum("violations")).first()[0] or 0,
+            measures = {
+                "foreign_keys": "violations", "not_null": "null_rows",
+                "primary_keys": "repeated_keys", "checks": "violations",
             }
+
+            def total(name):
+                return results[name].agg(F.sum(measures[name])).first()[0] or 0
+
+            with ThreadPoolExecutor(max_workers=len(measures)) as pool:
+                futures = {name: pool.submit(total, name) for name in measures}
+                counts = {name: f.result() for name, f in futures.items()}
             for name, n in counts.items():
                 status = 1 if n == 0 else -1
                 self._record(Step("audit", name, status, detail=f"{n} violations"))

@@ -83,6 +83,16 @@ def test_top_visits_keeps_lowest_keys(spark):
     assert facts.top_visits(fact, 10).count() == 5
 
 
+def test_capped_load_keeps_lowest_visit_keys(spark, data_root, scratch):
+    src = OperationalTables(spark, str(data_root / "sf0.001"))
+    full = WarehouseBuild(spark, src, TableStore(spark, f"{scratch}/a"), as_of=dt.date(2020, 1, 2))
+    capped = WarehouseBuild(spark, src, TableStore(spark, f"{scratch}/b"), as_of=dt.date(2020, 1, 2), limit=100)
+    keys = sorted(r.VisitKey for r in full.table("FactVisits").collect())
+    got = capped.table("FactVisits")
+    assert capped.rows["FactVisits"] == 100
+    assert sorted(r.VisitKey for r in got.collect()) == keys[:100]
+
+
 def test_failed_audit_keeps_last_good_load(spark, data_root, scratch):
     src = OperationalTables(spark, str(data_root / "sf0.001"))
     store = TableStore(spark, scratch)
