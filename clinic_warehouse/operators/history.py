@@ -154,6 +154,83 @@ def scd2_apply(
     return history.filter(~is_current).select(*PATIENT_COLUMNS).unionByName(closed).unionByName(nxt)
 
 
+# The same apply as three steps over set differences -------------------------
+# Expire the changed, insert the added and changed, expire the deleted. Each
+# step reads the history the previous step left. The one-join apply above is
+# what the loads use; these steps state the same rules one at a time.
+TRACKED_ROW = ["PatientID", *PATIENT_TRACKED]
+
+
+def added_or_changed(source: DataFrame, current: DataFrame) -> DataFrame:
+    """Source rows equal to no current row (distinct; NULL equals NULL)."""
+    return source.select(*TRACKED_ROW).subtract(current.select(*TRACKED_ROW))
+
+
+def removed_or_changed(current: DataFrame, source: DataFrame) -> DataFrame:
+    """Current rows equal to no source row (distinct; NULL equals NULL)."""
+    return current.select(*TRACKED_ROW).subtract(source.select(*TRACKED_ROW))
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value appears in ``keys``."""
+    return df.join(keys.select(on).distinct(), on, "left_semi")
+
+
+def _close_current(history: DataFrame, ids: DataFrame, as_of: dt.date) -> DataFrame:
+    d = F.lit(as_of).cast("date")
+    marked = history.join(ids.select("PatientID").distinct().withColumn("_close", F.lit(True)), "PatientID", "left")
+    close = F.coalesce(F.col("_close"), F.lit(False)) & F.col("IsCurrent").eqNullSafe(F.lit(1))
+    return marked.select(
+        *[c for c in PATIENT_COLUMNS if c not in ("EndDate", "IsCurrent")],
+        F.when(close, d).otherwise(F.col("EndDate")).alias("EndDate"),
+        F.when(close, F.lit(0)).otherwise(F.col("IsCurrent")).cast("int").alias("IsCurrent"),
+    ).select(*PATIENT_COLUMNS)
+
+
+def _accepted(snapshot: DataFrame) -> DataFrame:
+    return snapshot.filter(~F.col("_skip"))
+
+
+def scd2_expire_changed(history: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+    """Step 1: close the current version of every patient whose values changed."""
+    current = history.filter(F.col("IsCurrent") == 1)
+    changed = rows_with_keys(added_or_changed(_accepted(snapshot), current), current, "PatientID")
+    return _close_current(history, changed, as_of)
+
+
+def scd2_insert_versions(history: DataFrame, snapshot: DataFrame, as_of: dt.date, next_key: int) -> DataFrame:
+    """Step 2: open a version for every new, changed or returning patient."""
+    current = history.filter(F.col("IsCurrent") == 1)
+    opened = added_or_changed(_accepted(snapshot), current).select(
+        *TRACKED_ROW,
+        F.lit(as_of).cast("date").alias("StartDate"),
+        F.lit(None).cast("date").alias("EndDate"),
+        F.lit(1).cast("int").alias("IsCurrent"),
+    )
+    keyed, _ = assign_keys_counted(opened, ["PatientID"], "PatientKey", start=next_key)
+    return history.select(*PATIENT_COLUMNS).unionByName(keyed.select(*PATIENT_COLUMNS))
+
+
+def scd2_expire_deleted(history: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+    """Step 3: close the current version of every patient gone from the snapshot.
+
+    After steps 1 and 2 the only current rows unlike the snapshot belong to
+    patients missing from it; patients skipped for conflicting rows stay.
+    """
+    current = history.filter(F.col("IsCurrent") == 1)
+    gone = removed_or_changed(current, _accepted(snapshot)).join(
+        snapshot.select("PatientID"), "PatientID", "left_anti"
+    )
+    return _close_current(history, gone, as_of)
+
+
+def scd2_apply_in_steps(history: DataFrame, snapshot: DataFrame, as_of: dt.date, next_key: int) -> DataFrame:
+    """The three steps in turn; equal to ``scd2_apply``."""
+    expired = scd2_expire_changed(history, snapshot, as_of)
+    inserted = scd2_insert_versions(expired, snapshot, as_of, next_key)
+    return scd2_expire_deleted(inserted, snapshot, as_of)
+
+
 def snapshot_changes(history: DataFrame) -> DataFrame:
     """Per snapshot day and patient: 'added', 'changed' or 'deleted'.
 

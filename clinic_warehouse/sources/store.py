@@ -95,6 +95,18 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
 
+    def write_if_empty(self, df: DataFrame, table: str) -> tuple[bool, str | None]:
+        """Write ``df`` as the first rows of ``table`` only if the table has none.
+
+        Returns (written, path). A table whose newest version already holds a
+        row is left as it is; that is not a failure.
+        """
+        current = self.read_latest(table)
+        if current is not None and not current.isEmpty():
+            return False, self.latest_version(table)
+        path, _ = self.write_version(df, table)
+        return True, path
+
     def versions(self, table: str) -> list[str]:
         base = self.table_path(table)
         return [

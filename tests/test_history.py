@@ -146,3 +146,17 @@ def test_table_history_matches_model(spark, data_root, scratch, folder):
     df = spark.read.parquet(str(data_root / folder / "patient_snapshots.parquet"))
     hist = load_patient_history(spark, df, TableStore(spark, scratch)).df
     assert sorted(tuple(r) for r in hist.collect()) == model_history(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_three_steps_equal_one_join(spark, data_root, folder):
+    snaps = spark.read.parquet(str(data_root / folder / "patient_snapshots.parquet"))
+    accepted = H.accepted_snapshot_rows(snaps)
+    days = sorted(r[0] for r in snaps.select("SnapshotDate").distinct().collect())
+    one = steps = spark.createDataFrame([], H.history_schema())
+    for day in days:
+        snap = accepted.filter(F.col("SnapshotDate") == F.lit(day))
+        key = (one.agg(F.max("PatientKey")).first()[0] or 0) + 1
+        one = spark.createDataFrame(H.scd2_apply(one, snap, day, key).collect(), H.history_schema())
+        steps = spark.createDataFrame(H.scd2_apply_in_steps(steps, snap, day, key).collect(), H.history_schema())
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in steps.collect())

@@ -164,3 +164,33 @@ def test_ingest_appends_new_rows_once(spark, scratch):
     assert again.count() == 0
     quarantine = store.read_latest(ingest.QUARANTINE)
     assert quarantine.count() == len(model(EDGE)[1])
+
+
+def test_files_on_disk_read_as_landed_lines(spark, data_root, scratch):
+    import os
+
+    from clinic_warehouse.sources.landing_files import read_landed_files
+
+    lines = spark.read.parquet(str(data_root / "sf0.001" / "visit_lines.parquet"))
+    latest = landing.latest_landings(lines).collect()
+    files = {}
+    for r in latest:
+        files.setdefault(r.file_name, {})[r.line_no] = r.line
+    for name, by_no in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        text = "\n".join(by_no[n] for n in sorted(by_no)) + "\n"
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    read = read_landed_files(spark, scratch)
+    assert sorted((r.file_name, r.line_no, r.line) for r in read.collect()) == sorted(
+        (f, n, line) for f, by_no in files.items() for n, line in by_no.items()
+    )
+    from_disk, disk_files = landing.classify_lines(read)
+    from_table, table_files = landing.classify_lines(lines)
+    assert sorted(tuple(r) for r in landing.parsed_visits(from_disk).collect()) == sorted(
+        tuple(r) for r in landing.parsed_visits(from_table).collect()
+    )
+    assert sorted(tuple(r) for r in landing.rejected_lines(from_disk, disk_files).collect()) == sorted(
+        tuple(r) for r in landing.rejected_lines(from_table, table_files).collect()
+    )

@@ -109,12 +109,17 @@ def test_failed_audit_keeps_last_good_load(spark, data_root, scratch):
     assert store.read(published["FactVisits"]).count() == good.rows["FactVisits"]
 
 
-def test_load_if_empty_semantics_of_versions(spark, scratch):
+def test_versions_and_load_if_empty(spark, scratch):
     store = TableStore(spark, scratch)
     assert store.read_latest("T") is None
-    store.write_version(spark.createDataFrame([(1,)], "a int"), "T")
-    store.write_version(spark.createDataFrame([(2,)], "a int"), "T")
-    assert [r.a for r in store.read_latest("T").collect()] == [2]
+    store.write_version(spark.createDataFrame([], "a int"), "T")
+    written, _ = store.write_if_empty(spark.createDataFrame([(1,)], "a int"), "T")
+    assert written
+    written, path = store.write_if_empty(spark.createDataFrame([(2,)], "a int"), "T")
+    assert not written and path == store.latest_version("T")
+    assert [r.a for r in store.read_latest("T").collect()] == [1]
+    store.write_version(spark.createDataFrame([(3,)], "a int"), "T")
+    assert [r.a for r in store.read_latest("T").collect()] == [3]
 
 
 def test_snapshot_round_trip_and_tamper(spark, data_root, scratch):
