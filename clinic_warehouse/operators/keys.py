@@ -33,8 +33,9 @@ MAX_PARTITIONS = 20_000
 def planned_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Range partitions for ``df`` from the optimizer's size estimate.
 
-    A small input gets one partition, which also spares the sampling job that
-    finds range bounds; a large one gets one partition per ``target_bytes``.
+    A small input gets one partition, which spares the sampling, checkpoint
+    and count jobs of the range path; a large one gets one partition per
+    ``target_bytes``.
     Without an estimate, the session's shuffle partition count is used.
     """
     default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +58,10 @@ def assign_keys(
     ``order_by`` must identify rows uniquely for the keys to be deterministic;
     the result does not depend on how the input is partitioned.
     """
-    return assign_keys_counted(df, order_by, key, start, partitions)[0]
+    n = partitions or planned_partitions(df)
+    if n == 1:
+        return _one_partition_keys(df, order_by, key, start)
+    return _range_keys(df, order_by, key, start, n)[0]
 
 
 def assign_keys_counted(
@@ -67,10 +71,32 @@ def assign_keys_counted(
     start: int = 1,
     partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """``assign_keys`` and the number of rows keyed, which the offsets already know."""
+    """``assign_keys`` and the number of rows keyed."""
+    n = partitions or planned_partitions(df)
+    if n == 1:
+        keyed = _one_partition_keys(df, order_by, key, start)
+        return keyed, keyed.count()
+    return _range_keys(df, order_by, key, start, n)
+
+
+def _one_partition_keys(df: DataFrame, order_by: list[str], key: str, start: int) -> DataFrame:
+    """Keys for an input the optimizer sizes under one partition's worth.
+
+    The rows are gathered into one partition and sorted there; a row's
+    position is then its ``monotonically_increasing_id`` (partition 0 counts
+    from 0), so no range sampling, checkpoint or count is needed. A retried
+    task sorts the same rows by the same unique key, so keys do not change.
+    """
+    return (
+        df.repartition(1)
+        .sortWithinPartitions(*order_by)
+        .withColumn(key, F.monotonically_increasing_id() + F.lit(start))
+    )
+
+
+def _range_keys(df: DataFrame, order_by: list[str], key: str, start: int, n: int) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or planned_partitions(df)
     ordered = (
         df.repartitionByRange(max(1, n), *order_by)
         .sortWithinPartitions(*order_by)
