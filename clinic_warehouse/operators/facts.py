@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clinic_warehouse.functions import date_key, hours_worked
 from clinic_warehouse.operators.keys import assign_keys
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass

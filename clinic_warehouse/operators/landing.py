@@ -273,7 +273,7 @@ def rejected_lines(classified: DataFrame, files: DataFrame) -> DataFrame:
     return bad_files.unionByName(bad_lines)
 
 
-BATCH_BROADCAST_ROWS = 5_000_000
+BATCH_BROADCAST_ROWS = 1_000_000
 
 
 def _values_match(a: str, b: str) -> Column:
