@@ -168,3 +168,34 @@ def test_sketch_is_exact_small_and_close_large(spark):
             assert r.approx_patients == n
         else:
             assert abs(r.approx_patients - n) <= 0.05 * n
+
+
+def test_shuffled_joins_give_the_same_rows(spark, data_root, scratch):
+    """With every broadcast refused, the fact and the ingest match take shuffled joins."""
+    from clinic_warehouse.operators import landing
+
+    src = OperationalTables(spark, str(data_root / "odd"))
+    build = WarehouseBuild(spark, src, TableStore(spark, scratch), as_of=dt.date(2020, 1, 2))
+    dims = [build.dim(n) for n in ("DimClinics", "DimDates", "DimPatients", "DimDoctors", "DimProcedures")]
+    classified, _ = landing.classify_lines(src["visit_lines"])
+    parsed = landing.parsed_visits(classified)
+
+    def results(limit):
+        fact = facts.fact_visits(facts.match_visits(src["visits"], *dims, broadcast_rows=limit))
+        fresh = landing.new_visits(parsed, src["visits"], broadcast_rows=limit)
+        return sorted(tuple(r) for r in fact.collect()), sorted(tuple(r) for r in fresh.collect())
+
+    broadcast = results(facts.BROADCAST_ROWS)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = results(0)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert shuffled == broadcast
