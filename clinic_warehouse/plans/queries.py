@@ -13,9 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_warehouse.operators import audits, dimensions, facts
+from clinic_warehouse import functions
+from clinic_warehouse.operators import approx, audits, dimensions, facts, history, landing, reports
+from clinic_warehouse.plans import history as history_load
+from clinic_warehouse.plans import ingest, jobs
 from clinic_warehouse.plans.warehouse import WarehouseBuild, table_counts
 from clinic_warehouse.session import configure, new_run_root
+from clinic_warehouse.sources import operational, snapshots
 from clinic_warehouse.sources.operational import OperationalTables
 from clinic_warehouse.sources.store import TableStore
 
@@ -75,14 +79,12 @@ def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per shift pattern on the repaired times, plain and wrapped past midnight."""
     shifts = dimensions.shift_rows(_sources(spark, data_dir)["shifts"])
-    from clinic_warehouse.functions import hours_worked
-
     return shifts.select(
         "ShiftID",
         "ShiftStart",
         "ShiftEnd",
-        hours_worked("ShiftStart", "ShiftEnd").alias("hours"),
-        hours_worked("ShiftStart", "ShiftEnd", overnight=True).alias("overnight_hours"),
+        functions.hours_worked("ShiftStart", "ShiftEnd").alias("hours"),
+        functions.hours_worked("ShiftStart", "ShiftEnd", overnight=True).alias("overnight_hours"),
     )
 
 
@@ -136,10 +138,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight empty typed tables plus their contracts, written to a new warehouse folder."""
-    from clinic_warehouse.plans.jobs import create_warehouse as create
-
     configure(spark)
-    return create(spark, new_run_root(spark, "create_warehouse"))
+    return jobs.create_warehouse(spark, new_run_root(spark, "create_warehouse"))
 
 
 # Audits ----------------------------------------------------------------------
@@ -192,11 +192,9 @@ VERSIONS_AS_OF = dt.date(2019, 12, 10)
 
 
 def _history(spark: SparkSession, data_dir: str, name: str):
-    from clinic_warehouse.plans.history import load_patient_history
-
     src = _sources(spark, data_dir)
     store = _store(spark, name)
-    return src, store, load_patient_history(spark, src["patient_snapshots"], store)
+    return src, store, history_load.load_patient_history(spark, src["patient_snapshots"], store)
 
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,37 +204,27 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients added, changed or deleted by each snapshot."""
-    from clinic_warehouse.operators.history import snapshot_changes
-
-    return snapshot_changes(_history(spark, data_dir, "patient_snapshot_changes")[2].df)
+    return history.snapshot_changes(_history(spark, data_dir, "patient_snapshot_changes")[2].df)
 
 
 def patient_versions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient version valid on a given day (2019-12-10 by default)."""
-    from clinic_warehouse.operators.history import versions_as_of
-
-    return versions_as_of(_history(spark, data_dir, "patient_versions_as_of")[2].df, VERSIONS_AS_OF)
+    return history.versions_as_of(_history(spark, data_dir, "patient_versions_as_of")[2].df, VERSIONS_AS_OF)
 
 
 def current_patient_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current versions of the patient history."""
-    from clinic_warehouse.operators.history import current_versions
-
-    return current_versions(_history(spark, data_dir, "current_patient_versions")[2].df)
+    return history.current_versions(_history(spark, data_dir, "current_patient_versions")[2].df)
 
 
 def patient_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """City changes between consecutive versions of each patient."""
-    from clinic_warehouse.operators.history import patient_moves as moves
-
-    return moves(_history(spark, data_dir, "patient_moves")[2].df)
+    return history.patient_moves(_history(spark, data_dir, "patient_moves")[2].df)
 
 
 def patient_snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient IDs with conflicting rows in one snapshot, which the history skips."""
-    from clinic_warehouse.operators.history import snapshot_rejects
-
-    return snapshot_rejects(_sources(spark, data_dir)["patient_snapshots"])
+    return history.snapshot_rejects(_sources(spark, data_dir)["patient_snapshots"])
 
 
 def audit_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,19 +262,15 @@ def load_warehouse_with_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Landing zone --------------------------------------------------------------
 def _landing(spark: SparkSession, data_dir: str, name: str):
-    from clinic_warehouse.plans.ingest import classify_landing
-
     src = _sources(spark, data_dir)
     store = _store(spark, name)
-    return src, store, classify_landing(spark, src["visit_lines"], store)
+    return src, store, ingest.classify_landing(spark, src["visit_lines"], store)
 
 
 def stage_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines split into fields by site layout; written as the run's staging table."""
-    from clinic_warehouse.plans.ingest import write_staging
-
     _, store, run = _landing(spark, data_dir, "stage_visit_lines")
-    return write_staging(run, store)
+    return ingest.write_staging(run, store)
 
 
 def parse_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,34 +280,26 @@ def parse_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line the load cannot accept, with its reason; written as a quarantine table."""
-    from clinic_warehouse.plans.ingest import write_quarantine
-
     _, store, run = _landing(spark, data_dir, "reject_visit_lines")
-    return write_quarantine(run, store)
+    return ingest.write_quarantine(run, store)
 
 
 def ingest_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file into visits; returns the appended rows."""
-    from clinic_warehouse.plans.ingest import ingest_visit_files as ingest
-
     src = _sources(spark, data_dir)
-    return ingest(spark, src["visit_lines"], src["visits"], _store(spark, "ingest_visit_files"))
+    return ingest.ingest_visit_files(spark, src["visit_lines"], src["visits"], _store(spark, "ingest_visit_files"))
 
 
 def merge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits table after an insert-only merge of the typed landed rows."""
-    from clinic_warehouse.operators.landing import merge_visits as merge
-
     src, _, run = _landing(spark, data_dir, "merge_visits")
-    merged, _ = merge(src["visits"], run.parsed())
+    merged, _ = landing.merge_visits(src["visits"], run.parsed())
     return merged
 
 
 def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per landed file: site, day, landings, lateness, lines loaded and failed."""
-    from clinic_warehouse.operators.landing import file_summary
-
-    return file_summary(_sources(spark, data_dir)["visit_lines"])
+    return landing.file_summary(_sources(spark, data_dir)["visit_lines"])
 
 
 # Reports -------------------------------------------------------------------
@@ -337,179 +313,130 @@ def _shift_rows(build: WarehouseBuild) -> DataFrame:
 
 def monthly_clinic_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic and month: visits, distinct patients, list-price revenue, amount charged."""
-    from clinic_warehouse.operators.reports import monthly_clinic_revenue as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "monthly_clinic_revenue")))
+    return reports.monthly_clinic_revenue(_visit_rows(warehouse_build(spark, data_dir, "monthly_clinic_revenue")))
 
 
 def procedure_volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volume, revenue and share per procedure."""
-    from clinic_warehouse.operators.reports import procedure_volume_by_year as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "procedure_volume_by_year")))
+    return reports.procedure_volume_by_year(_visit_rows(warehouse_build(spark, data_dir, "procedure_volume_by_year")))
 
 
 def clinic_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily visits, patients and doctors per clinic."""
-    from clinic_warehouse.operators.reports import clinic_daily_visits as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "clinic_daily_visits")))
+    return reports.clinic_daily_visits(_visit_rows(warehouse_build(spark, data_dir, "clinic_daily_visits")))
 
 
 def visits_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per clinic and hour of day, with each hour's share of the clinic."""
-    from clinic_warehouse.operators.reports import visits_by_hour_of_day as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "visits_by_hour_of_day")))
+    return reports.visits_by_hour_of_day(_visit_rows(warehouse_build(spark, data_dir, "visits_by_hour_of_day")))
 
 
 def top_procedures_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most performed procedures at each clinic."""
-    from clinic_warehouse.operators.reports import top_procedures_per_clinic as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "top_procedures_per_clinic")))
+    return reports.top_procedures_per_clinic(_visit_rows(warehouse_build(spark, data_dir, "top_procedures_per_clinic")))
 
 
 def patient_yearly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, clinics and list-price spend per patient and year."""
-    from clinic_warehouse.operators.reports import patient_yearly_visits as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "patient_yearly_visits")))
+    return reports.patient_yearly_visits(_visit_rows(warehouse_build(spark, data_dir, "patient_yearly_visits")))
 
 
 def new_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New patients per clinic and month of their first visit."""
-    from clinic_warehouse.operators.reports import new_patients_by_month as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "new_patients_by_month")))
+    return reports.new_patients_by_month(_visit_rows(warehouse_build(spark, data_dir, "new_patients_by_month")))
 
 
 def charge_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much charges differ from list prices, per procedure."""
-    from clinic_warehouse.operators.reports import charge_vs_list_price as report
-
     src = _sources(spark, data_dir)
-    return report(src["visits"], src["procedures"])
+    return reports.charge_vs_list_price(src["visits"], src["procedures"])
 
 
 def revenue_by_patient_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue by the city of the patient version valid on each visit day."""
-    from clinic_warehouse.operators.reports import revenue_by_patient_city as report
-
-    return report(_visit_rows(history_build(spark, data_dir, "revenue_by_patient_city", "as_of")))
+    return reports.revenue_by_patient_city(_visit_rows(history_build(spark, data_dir, "revenue_by_patient_city", "as_of")))
 
 
 def doctor_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled shifts, clinics and hours per doctor and month."""
-    from clinic_warehouse.operators.reports import doctor_hours_by_month as report
-
-    return report(_shift_rows(warehouse_build(spark, data_dir, "doctor_hours_by_month")))
+    return reports.doctor_hours_by_month(_shift_rows(warehouse_build(spark, data_dir, "doctor_hours_by_month")))
 
 
 def doctor_visits_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per scheduled hour for each doctor and month."""
-    from clinic_warehouse.operators.reports import doctor_visits_per_hour as report
-
     build = warehouse_build(spark, data_dir, "doctor_visits_per_hour")
-    return report(_visit_rows(build), _shift_rows(build))
+    return reports.doctor_visits_per_hour(_visit_rows(build), _shift_rows(build))
 
 
 def visits_without_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clinic and month, visits whose doctor had no shift at that clinic that day."""
-    from clinic_warehouse.operators.reports import visits_without_shift as report
-
     build = warehouse_build(spark, data_dir, "visits_without_shift")
-    return report(_visit_rows(build), build.sources["doctor_shifts"])
+    return reports.visits_without_shift(_visit_rows(build), build.sources["doctor_shifts"])
 
 
 def doctor_clinic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per doctor, clinics seen at and scheduled at, and first and last visit day."""
-    from clinic_warehouse.operators.reports import doctor_clinic_coverage as report
-
     build = warehouse_build(spark, data_dir, "doctor_clinic_coverage")
-    return report(build.sources["doctors"], _visit_rows(build), _shift_rows(build))
+    return reports.doctor_clinic_coverage(build.sources["doctors"], _visit_rows(build), _shift_rows(build))
 
 
 def shift_coverage_by_clinic_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors, shifts and hours scheduled per clinic and day."""
-    from clinic_warehouse.operators.reports import shift_coverage_by_clinic_day as report
-
-    return report(_shift_rows(warehouse_build(spark, data_dir, "shift_coverage_by_clinic_day")))
+    return reports.shift_coverage_by_clinic_day(_shift_rows(warehouse_build(spark, data_dir, "shift_coverage_by_clinic_day")))
 
 
 def duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits entered more than once with all six values equal."""
-    from clinic_warehouse.operators.reports import duplicate_visits as find
-
-    return find(_sources(spark, data_dir)["visits"])
+    return reports.duplicate_visits(_sources(spark, data_dir)["visits"])
 
 
 def corrected_charge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits entered again with a different charge."""
-    from clinic_warehouse.operators.reports import corrected_charge_visits as find
-
-    return find(_sources(spark, data_dir)["visits"])
+    return reports.corrected_charge_visits(_sources(spark, data_dir)["visits"])
 
 
 def duplicate_shift_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts booked twice for one doctor, clinic, shift and day."""
-    from clinic_warehouse.operators.reports import duplicate_shift_bookings as find
-
-    return find(_sources(spark, data_dir)["doctor_shifts"])
+    return reports.duplicate_shift_bookings(_sources(spark, data_dir)["doctor_shifts"])
 
 
 # Approximate reports -------------------------------------------------------
 def approx_distinct_patients_by_clinic_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patients per clinic and month, estimated with a mergeable sketch."""
-    from clinic_warehouse.operators.approx import approx_distinct_patients_by_clinic_month as report
-
-    return report(_visit_rows(warehouse_build(spark, data_dir, "approx_distinct_patients")))
+    return approx.approx_distinct_patients_by_clinic_month(_visit_rows(warehouse_build(spark, data_dir, "approx_distinct_patients")))
 
 
 def approx_charge_quantiles_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of the amount charged per procedure."""
-    from clinic_warehouse.operators.approx import approx_charge_quantiles_by_procedure as report
-
-    return report(_sources(spark, data_dir)["visits"])
+    return approx.approx_charge_quantiles_by_procedure(_sources(spark, data_dir)["visits"])
 
 
 def approx_top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedures holding at least 2% of all visits, with their counts."""
-    from clinic_warehouse.operators.approx import approx_top_procedures as report
-
-    return report(_sources(spark, data_dir)["visits"])
+    return approx.approx_top_procedures(_sources(spark, data_dir)["visits"])
 
 
 # Snapshots and the daily job -------------------------------------------------
 def _operational(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from clinic_warehouse.sources.operational import TABLES
-
     src = _sources(spark, data_dir)
-    return {name: src[name] for name in TABLES}
+    return {name: src[name] for name in operational.TABLES}
 
 
 def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every operational table into a new dated snapshot; returns its manifest."""
-    from clinic_warehouse.sources.snapshots import snapshot_tables as snapshot
-
     tables = _operational(spark, data_dir)
-    return snapshot(spark, tables, new_run_root(spark, "snapshot_tables"), PATIENTS_AS_OF)[1]
+    return snapshots.snapshot_tables(spark, tables, new_run_root(spark, "snapshot_tables"), PATIENTS_AS_OF)[1]
 
 
 def restore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the operational tables, then restore and verify them in a new location."""
-    from clinic_warehouse.sources.snapshots import restore_tables as restore
-    from clinic_warehouse.sources.snapshots import snapshot_tables as snapshot
-
     tables = _operational(spark, data_dir)
     root = new_run_root(spark, "restore_tables")
-    folder, _ = snapshot(spark, tables, f"{root}/snapshots", PATIENTS_AS_OF)
-    return restore(spark, folder, f"{root}/restored")
+    folder, _ = snapshots.snapshot_tables(spark, tables, f"{root}/snapshots", PATIENTS_AS_OF)
+    return snapshots.restore_tables(spark, folder, f"{root}/restored")
 
 
 def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: ingest landed files, reload the warehouse, snapshot all tables."""
-    from clinic_warehouse.plans.jobs import run_daily as run
-
     src = _sources(spark, data_dir)
-    return run(spark, src, new_run_root(spark, "run_daily"), PATIENTS_AS_OF)
+    return jobs.run_daily(spark, src, new_run_root(spark, "run_daily"), PATIENTS_AS_OF)
