@@ -199,3 +199,18 @@ def test_shuffled_joins_give_the_same_rows(spark, data_root, scratch):
             else:
                 spark.conf.set(k, v)
     assert shuffled == broadcast
+
+
+def test_daily_run_reports_every_step_and_stops_at_a_failure(spark, data_root, scratch):
+    from clinic_warehouse.plans import jobs
+
+    src = OperationalTables(spark, str(data_root / "sf0.001"))
+    report = jobs.run_daily(spark, src, f"{scratch}/ok", dt.date(2020, 1, 2)).collect()
+    steps = [r.step for r in report if r.step != "dropped"]
+    assert steps[0] == "ingest" and steps[-1] == "snapshot" and "publish" in steps
+    assert all(r.status == 1 for r in report)
+    # A landing table that fails to read, made up for the test: the run stops
+    # after the failed ingest and reports it.
+    broken = src.with_table("visit_lines", src["visit_lines"].withColumn("line", F.raise_error(F.lit("unreadable"))))
+    failed = jobs.run_daily(spark, broken, f"{scratch}/bad", dt.date(2020, 1, 2)).collect()
+    assert [(r.step, r.status) for r in failed] == [("ingest", -1)]
