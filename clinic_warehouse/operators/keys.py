@@ -25,83 +25,28 @@ from pyspark.sql import functions as F
 
 from clinic_warehouse.session import ensure_checkpoint_dir
 
-# Rows per range partition are sized for about this many input bytes.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_PARTITIONS = 20_000
 
-
-def planned_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Range partitions for ``df`` from the optimizer's size estimate.
-
-    A small input gets one partition, which spares the sampling, checkpoint
-    and count jobs of the range path; a large one gets one partition per
-    ``target_bytes``.
-    Without an estimate, the session's shuffle partition count is used.
-    """
-    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return default
-    return max(1, min(MAX_PARTITIONS, -(-size // target_bytes)))
-
-
-def assign_keys(
-    df: DataFrame,
-    order_by: list[str],
-    key: str,
-    start: int = 1,
-    partitions: int | None = None,
-) -> DataFrame:
+def assign_keys(df: DataFrame, order_by: list[str], key: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``key`` = start + the number of rows that sort before the row.
 
     ``order_by`` must identify rows uniquely for the keys to be deterministic;
     the result does not depend on how the input is partitioned.
     """
-    n = partitions or planned_partitions(df)
-    if n == 1:
-        return _one_partition_keys(df, order_by, key, start)
-    return _range_keys(df, order_by, key, start, n)[0]
+    return assign_keys_counted(df, order_by, key, start, partitions)[0]
 
 
 def assign_keys_counted(
-    df: DataFrame,
-    order_by: list[str],
-    key: str,
-    start: int = 1,
-    partitions: int | None = None,
+    df: DataFrame, order_by: list[str], key: str, start: int = 1, partitions: int | None = None
 ) -> tuple[DataFrame, int]:
-    """``assign_keys`` and the number of rows keyed."""
-    n = partitions or planned_partitions(df)
-    if n == 1:
-        keyed = _one_partition_keys(df, order_by, key, start)
-        return keyed, keyed.count()
-    return _range_keys(df, order_by, key, start, n)
-
+    """``assign_keys`` and the number of rows keyed.
 
-def _one_partition_keys(df: DataFrame, order_by: list[str], key: str, start: int) -> DataFrame:
-    """Keys for an input the optimizer sizes under one partition's worth.
-
-    The rows are gathered into one partition and sorted there; a row's
-    position is then its ``monotonically_increasing_id`` (partition 0 counts
-    from 0), so no range sampling, checkpoint or count is needed. A retried
-    task sorts the same rows by the same unique key, so keys do not change.
+    Without ``partitions``, adaptive execution merges small neighbouring
+    ranges, so a small table ends up in few partitions at any shuffle setting.
     """
-    return (
-        df.repartition(1)
-        .sortWithinPartitions(*order_by)
-        .withColumn(key, F.monotonically_increasing_id() + F.lit(start))
-    )
-
-
-def _range_keys(df: DataFrame, order_by: list[str], key: str, start: int, n: int) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ordered = (
-        df.repartitionByRange(max(1, n), *order_by)
-        .sortWithinPartitions(*order_by)
-        .checkpoint(eager=False)
-    )
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ordered = ranged.sortWithinPartitions(*order_by).checkpoint(eager=False)
     placed = ordered.select(
         "*",
         F.spark_partition_id().alias("_key_part"),
