@@ -7,10 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinic_warehouse.llm import decontamination, fingerprints, token_counts, url_rules
+from clinic_warehouse.llm import (
+    decontamination,
+    fingerprints,
+    line_dedup,
+    mixing,
+    paragraph_dedup,
+    quality,
+    set_join,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from clinic_warehouse.session import configure
 
 TOKEN_LIMIT = 4096
+TOXIC_FROM = 0.3
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -67,3 +79,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by similar wording, to keep one of each group."""
+    return set_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, with the copies to remove."""
+    return paragraph_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a training run reads in which block, with small sources repeated."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "source", "pass", "block")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt without a quarter of the labels, held out to test it."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    score = toxicity.toxicity(docs, labels.filter(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those labelled good, drawn by importance."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.select_documents(docs.select("doc_id", "text"), labels).select("doc_id", "log_weight", "selected")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that recur across them."""
+    return line_dedup.drop_recurring_lines(_table(spark, data_dir, "documents")).select("doc_id", "text")
