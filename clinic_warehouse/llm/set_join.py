@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 # Shingles of the sets that one comparing task holds, at 8 bytes each.
 BLOCK_SHINGLES = 1_000_000
+# Shingles that are dealt out together.
+DEALT_SHINGLES = 250_000
 # Odd multipliers, one for each place in a shingle, and the mixing steps' own.
 _PLACES = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 for i in range(SHINGLE_WORDS)], np.uint64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -73,37 +75,38 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _deal(parts: int):
-    """Cut each set's shingles into ``parts`` ranges of hashes; equal sets of a task once."""
+    """Deal out shingles to ``parts`` ranges of hashes, many sets to a row; equal sets of a task once."""
     edges = np.linspace(-(2.0**63), 2.0**63, parts + 1)[1:-1].astype(np.int64)
+    names = ["part", "shingles", "set_ids", "sizes"]
+
+    def row_per_part(sets: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(sets)
+        sizes = np.array([len(own) for own in sets])
+        ids = np.repeat(np.array([_set_id(own) for own in sets], np.int64), sizes)
+        part = np.searchsorted(edges, tokens, side="right")
+        order = np.argsort(part, kind="stable")
+        used, counts = np.unique(part, return_counts=True)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order])) for v in (tokens, ids, np.repeat(sizes, sizes))]
+        return pa.record_batch([pa.array(used.astype(np.int32)), *lists], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        sets: list[np.ndarray] = []
+        held = 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows: list[tuple[np.ndarray, np.ndarray, int, int]] = []
-                for text in batch["text"].slice(start, 500):
-                    own = shingles(text.as_py())
-                    if not len(own) or (set_id := _set_id(own)) in seen:
-                        continue
-                    seen.add(set_id)
-                    cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
-                    counts = np.diff(cuts)
-                    part = np.flatnonzero(counts)
-                    rows.append((own, np.stack([part, counts[part]]), set_id, len(own)))
-                if not rows:
+            for text in batch["text"]:
+                own = shingles(text.as_py())
+                if not len(own) or (set_id := _set_id(own)) in seen:
                     continue
-                part, counts = np.concatenate([r[1] for r in rows], axis=1)
-                times = [r[1].shape[1] for r in rows]
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.record_batch(
-                    [
-                        pa.array(part.astype(np.int32)),
-                        pa.array(np.repeat(np.array([r[2] for r in rows], np.int64), times)),
-                        pa.array(np.repeat(np.array([r[3] for r in rows], np.int64), times)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([r[0] for r in rows]))),
-                    ],
-                    ["part", "set_id", "size", "shingles"],
-                )
+                seen.add(set_id)
+                sets.append(own)
+                held += len(own)
+                if held >= DEALT_SHINGLES:
+                    yield row_per_part(sets)
+                    sets, held = [], 0
+        if sets:
+            yield row_per_part(sets)
 
     return deal
 
@@ -151,12 +154,15 @@ def _connect_block(block: pa.Table) -> pa.Table:
 def _indexed_sets(docs: DataFrame) -> DataFrame:
     """Sets that may have a similar one: ``set_id``, ``size``, shared ``shingles`` and the ``first`` to index."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("text").mapInArrow(_deal(parts), "part int, set_id long, size long, shingles array<long>")
+    dealt = docs.select("text").mapInArrow(
+        _deal(parts), "part int, shingles array<long>, set_ids array<long>, sizes array<long>"
+    )
     # Dealt by part, so that all rows of a shingle are together already.
     holders = Window.partitionBy("shingle", "part")
     shared = (
         dealt.repartitionById(parts, F.col("part"))
-        .select("part", "set_id", "size", F.explode("shingles").alias("shingle"))
+        .select("part", "set_ids", "sizes", F.posexplode("shingles").alias("place", "shingle"))
+        .select("part", "shingle", F.get("set_ids", "place").alias("set_id"), F.get("sizes", "place").alias("size"))
         .withColumns(
             {
                 "sets": F.count(F.lit(1)).over(holders),
