@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinic_warehouse.llm.text import bind, positions
+from clinic_warehouse.session import ensure_checkpoint_dir
 
 LEADING = 3
 # Different surroundings that make a template recurrent.
@@ -27,7 +28,8 @@ _VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 def templates(line: Column) -> Column:
     """Hashes of the templates of ``line``; none for a line of fewer than three fields."""
-    fields = F.split(F.trim(F.regexp_replace(line, _VARIABLE, "*")), r"\s+")
+    fixed = F.when(line.rlike(r"\d"), F.regexp_replace(line, _VARIABLE, "*")).otherwise(line)
+    fields = F.split(F.trim(fixed), " ")
 
     def both(fields: Column) -> Column:
         n = F.size(fields)
@@ -48,6 +50,8 @@ def _text_id(text: Column) -> Column:
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Texts with recurring lines: ``text_id`` and ``dropped``, those lines' numbers from 0."""
 
+    ensure_checkpoint_dir(docs.sparkSession)
+
     def described(lines: Column) -> Column:
         return F.transform(
             positions(F.size(lines)),
@@ -61,6 +65,7 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = (
         docs.select(_text_id(F.col(text)).alias("text_id"), F.inline(bind(F.split(text, "\n"), described)))
         .select("text_id", "line", "around", F.explode("templates").alias("template"))
+        .checkpoint()
     )
     recurring = (
         lines.groupBy("template")
