@@ -51,7 +51,7 @@ PARSED_COLUMNS = ["file_name", "line_no", *VISIT_VALUES]
 
 def strip_line_end(c: Column) -> Column:
     """Drop one trailing carriage return (files with CRLF line ends)."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def strip_bom(c: Column) -> Column:
@@ -74,12 +74,12 @@ def latest_landings(lines: DataFrame) -> DataFrame:
 
     The latest landing per file is an aggregate with one row per file, which
     adaptive execution broadcasts back onto the lines when it is small; the
-    copies are removed on (file, landing, line number), a key with no hot value.
+    copies are removed on (file, landing, line number), a key with no hot value,
+    dealt out anew so that one large landing is spread over many tasks.
     """
     latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, ["file_name", "landed_at"], "left_semi").dropDuplicates(
-        ["file_name", "landed_at", "line_no"]
-    )
+    key = ["file_name", "landed_at", "line_no"]
+    return lines.join(latest, key[:2], "left_semi").repartition(*key).dropDuplicates(key)
 
 
 def landed_files(latest: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS) -> DataFrame:
@@ -301,12 +301,14 @@ def new_visits(
     """
     t = target.select(*VISIT_VALUES)
     profile = source.agg(
-        F.min("Date").alias("lo"), F.max("Date").alias("hi"), F.count(F.lit(1)).alias("n")
+        F.min("Date").cast("string").alias("lo"), F.max("Date").cast("string").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if profile["n"] == 0:
         return source
     if prune:
-        t = t.filter(F.col("Date").between(F.lit(profile["lo"]), F.lit(profile["hi"])))
+        # As text: a Python datetime would be read in the driver's time zone.
+        lo, hi = (F.lit(profile[end]).cast("timestamp_ntz") for end in ("lo", "hi"))
+        t = t.filter(F.col("Date").between(lo, hi))
     if profile["n"] <= broadcast_rows:
         keys = source.select(*VISIT_VALUES).dropDuplicates()
         t = t.alias("t").join(F.broadcast(keys).alias("k"), _values_match("t", "k"), "left_semi")

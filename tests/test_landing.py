@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import time
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -93,6 +94,10 @@ EDGE = [
     ("gw/Alder/20200101Visits.csv", 1, "﻿Time,Patient,Doctor,Procedure,Charge\r", T1),
     ("gw/Alder/20200101Visits.csv", 2, "9:05, 12,3,4,25\r", T1),
     ("gw/Alder/20200101Visits.csv", 3, "25:05,12,3,4,25\r", T1),
+    # Only one of two carriage returns belongs to the line end.
+    ("gw/Alder/20200101Visits.csv", 90, "9:05,12,3,4,25\r\r", T1),
+    ("gw2/Alder/20200101Visits.csv", 1, "Time,Patient,Doctor,Procedure,Charge\r\r", T1),
+    ("gw2/Alder/20200101Visits.csv", 2, "9:05,12,3,4,25\r", T1),
     ("gw/Alder/20200101Visits.csv", 4, "9:5x,12,3,4,25", T1),
     ("gw/Alder/20200101Visits.csv", 5, "10:00,abc,3,4,25", T1),
     ("gw/Alder/20200101Visits.csv", 6, "10:00,12,,4,25", T1),
@@ -194,3 +199,18 @@ def test_files_on_disk_read_as_landed_lines(spark, data_root, scratch):
     assert sorted(tuple(r) for r in landing.rejected_lines(from_disk, disk_files).collect()) == sorted(
         tuple(r) for r in landing.rejected_lines(from_table, table_files).collect()
     )
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_known_visits_are_known_in_any_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        columns = "Date timestamp_ntz, Clinic long, Patient long, Doctor long, Procedure long, Charge decimal(19,4)"
+        day = dt.datetime(2020, 1, 1)
+        rows = [(day + dt.timedelta(hours=h), 100, 1, 2, 3, Decimal(50)) for h in range(0, 24, 3)]
+        visits = spark.createDataFrame(rows, columns)
+        assert landing.new_visits(visits, visits).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
