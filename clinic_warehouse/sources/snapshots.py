@@ -94,7 +94,8 @@ def restore_tables(spark: SparkSession, snapshot: str, target: str) -> DataFrame
     """Restore every table named in the manifest to ``target``, verified first.
 
     Returns one row per manifest table. ``target`` must be a new location; it
-    is written only when every table matches its manifest row.
+    is written only when every table matches its manifest row, and what the
+    report holds is then read back from it.
     """
     files = Files(spark)
     if files.exists(target):
@@ -117,9 +118,9 @@ def restore_tables(spark: SparkSession, snapshot: str, target: str) -> DataFrame
         return spark.createDataFrame(rows, REPORT_SCHEMA)
 
     def copy(m):
-        return copy_with_fingerprint(
-            spark.read.parquet(f"{base}/{m.table_name}"), f"{target}/{m.table_name}", m.table_name
-        )
+        restored = f"{target}/{m.table_name}"
+        spark.read.parquet(f"{base}/{m.table_name}").write.parquet(restored)
+        return fingerprint(spark.read.parquet(restored))
 
     copied = _parallel([lambda m=m: copy(m) for m in manifest])
     rows = [

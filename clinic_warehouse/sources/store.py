@@ -5,8 +5,8 @@ empties the path. So every write goes to a new folder:
 
 - ``<root>/<table>/v<stamp>[_<tag>]/``: one full version of a table. Readers
   take the newest version that Spark committed (it holds ``_SUCCESS``).
-- ``<root>/<table>/batch<stamp>/``: one append batch; the table is the union
-  of its committed batches.
+- ``<root>/<table>/batch[<name>]-<stamp>/``: one append batch; the table is the
+  union of its committed batches.
 - ``<root>/_loads/load<stamp>/``: a published load, a small table listing the
   version each warehouse table was written to. Readers of a warehouse take the
   newest published load, so a failed load leaves the last good one readable.
@@ -23,6 +23,9 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Stands between a batch's name and the stamp of the attempt to write it.
+ATTEMPT = "-"
+
 _STAMP_LOCK = threading.Lock()
 _LAST_STAMP = [0]
 
@@ -136,15 +139,29 @@ class TableStore:
         """Append ``df`` as a new batch of ``table``.
 
         A named ``batch`` (for example a stream epoch) is written once: if a
-        committed batch of that name exists, nothing is written again.
+        committed batch of that name exists, nothing is written again. Every
+        attempt has a folder of its own, so one that was stopped half way
+        neither blocks the next nor counts.
         """
-        path = f"{self.table_path(table)}/batch{batch or new_stamp()}"
-        if batch is not None and self.files.committed(path):
-            return path, -1
+        done = None if batch is None else self.find_batch(table, batch)
+        if done is not None:
+            return done, -1
+        path = f"{self.table_path(table)}/batch{batch or ''}{ATTEMPT}{new_stamp()}"
         obs = Observation(f"rows_{table}_{path.rsplit('/', 1)[-1]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
 
+    @staticmethod
+    def batch_name(path: str) -> str:
+        """The name that the batch in ``path`` was appended under; empty if none."""
+        return path.rsplit("/", 1)[-1].removeprefix("batch").split(ATTEMPT)[0]
+
+    def find_batch(self, table: str, batch: str) -> str | None:
+        """The committed batch of ``table`` with that name, if there is one."""
+        base = self.table_path(table)
+        tried = [f"{base}/{d}" for d in self.files.list_dirs(base) if d.startswith(f"batch{batch}{ATTEMPT}")]
+        return next(filter(self.files.committed, tried), None)
+
     def batches(self, table: str) -> list[str]:
         base = self.table_path(table)
         return [

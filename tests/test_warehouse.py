@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,3 +215,28 @@ def test_daily_run_reports_every_step_and_stops_at_a_failure(spark, data_root, s
     broken = src.with_table("visit_lines", src["visit_lines"].withColumn("line", F.raise_error(F.lit("unreadable"))))
     failed = jobs.run_daily(spark, broken, f"{scratch}/bad", dt.date(2020, 1, 2)).collect()
     assert [(r.step, r.status) for r in failed] == [("ingest", -1)]
+
+
+def test_half_written_batch_does_not_block_the_next_attempt(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(10)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store.files, "committed", lambda path: False)
+        left, _ = store.append(rows, "t", batch="epoch1")
+    Path(left, "_SUCCESS").unlink()
+    path, written = store.append(rows, "t", batch="epoch1")
+    assert written == 10 and path != left
+    assert store.append(rows, "t", batch="epoch1") == (path, -1)
+    assert store.read_appended("t").count() == 10
+
+
+def test_restore_reports_what_the_copy_holds(spark, scratch, monkeypatch):
+    folder, _ = snapshots.snapshot_tables(spark, {"t": spark.range(10)}, scratch)
+    read = snapshots.fingerprint
+
+    def damaged(df):
+        return read(df.limit(9) if "/restored/" in df.inputFiles()[0] else df)
+
+    monkeypatch.setattr(snapshots, "fingerprint", damaged)
+    report = snapshots.restore_tables(spark, folder, f"{scratch}/restored").collect()
+    assert [(r.restored_rows, r.matches) for r in report] == [(9, False)]
