@@ -36,6 +36,7 @@ from clinic_warehouse.operators.dimensions import (
     patient_attributes,
 )
 from clinic_warehouse.operators.keys import assign_keys_counted
+from clinic_warehouse.session import ensure_checkpoint_dir
 from clinic_warehouse.schemas import CONTRACTS
 
 SNAPSHOT_COLUMNS = ["SnapshotDate", "ID", "FName", "LName", "City", "State", "ZipCode"]
@@ -119,14 +120,23 @@ def scd2_step(
     close = has_c & (~has_s | (~skip & ~same))
     opens = has_s & ~skip & (~has_c | ~same)
     kept_cols = [F.col(f"c.{c}").alias(c) for c in PATIENT_COLUMNS]
-
-    kept = j.filter(has_c & ~close).select(*kept_cols)
-    closed = j.filter(close).select(
+    # Written once: the three parts below are read by jobs of their own.
+    ensure_checkpoint_dir(current.sparkSession)
+    changes = j.select(
+        F.struct("c.*").alias("c"),
+        F.struct("s.*").alias("s"),
+        close.alias("close"),
+        opens.alias("opens"),
+        (has_c & ~close).alias("keep"),
+    ).checkpoint()
+
+    kept = changes.filter("keep").select(*kept_cols)
+    closed = changes.filter("close").select(
         *[F.col(f"c.{c}").alias(c) for c in ["PatientKey", "PatientID", *PATIENT_TRACKED, "StartDate"]],
         d.alias("EndDate"),
         F.lit(0).cast("int").alias("IsCurrent"),
     )
-    opened = j.filter(opens).select(
+    opened = changes.filter("opens").select(
         F.col("s.PatientID").alias("PatientID"),
         *[F.col(f"s.{c}").alias(c) for c in PATIENT_TRACKED],
         d.alias("StartDate"),

@@ -49,7 +49,7 @@ def read_history(spark: SparkSession, store: TableStore, table: str = HISTORY_TA
         return None
     done = f"{_through(TableStore.version_tag(latest)):%Y%m%d}"
     out = store.read(latest).select(*PATIENT_COLUMNS)
-    closed = [p for p in store.batches(f"{table}_closed") if p.rsplit("through", 1)[-1] <= done]
+    closed = [p for p in store.batches(f"{table}_closed") if store.batch_name(p) <= f"through{done}"]
     if closed:
         older = spark.read.schema(H.history_schema()).parquet(*closed).select(*PATIENT_COLUMNS)
         out = older.unionByName(out)
@@ -68,11 +68,6 @@ def load_patient_history(
     ``until`` stops after the last snapshot on or before that day.
     """
     store.write_version(H.snapshot_rejects(snapshots), f"{table}_rejects")
-    accepted_path = f"{store.table_path(table + '_accepted')}/v{new_stamp()}"
-    H.accepted_snapshot_rows(snapshots).write.partitionBy("SnapshotDate").parquet(accepted_path)
-    accepted = spark.read.parquet(accepted_path)
-
-    days = sorted(r[0] for r in snapshots.select("SnapshotDate").distinct().collect())
     latest = store.latest_version(f"{table}_current")
     if latest is None:
         current = spark.createDataFrame([], H.history_schema())
@@ -81,9 +76,18 @@ def load_patient_history(
         current = store.read(latest)
         done = _through(TableStore.version_tag(latest))
         next_key = None
+    wanted = F.lit(True)
+    if done is not None:
+        wanted = wanted & (F.col("SnapshotDate") > F.lit(done))
+    if until is not None:
+        wanted = wanted & (F.col("SnapshotDate") <= F.lit(until))
+    fresh = snapshots.filter(wanted)
+    days = sorted(r[0] for r in fresh.select("SnapshotDate").distinct().collect())
+    accepted_path = f"{store.table_path(table + '_accepted')}/v{new_stamp()}"
+    if days:
+        H.accepted_snapshot_rows(fresh).write.partitionBy("SnapshotDate").parquet(accepted_path)
+        accepted = spark.read.parquet(accepted_path)
     for day in days:
-        if (done is not None and day <= done) or (until is not None and day > until):
-            continue
         if next_key is None:
             next_key = (read_history(spark, store, table).agg(F.max("PatientKey")).first()[0] or 0) + 1
         snap = accepted.filter(F.col("SnapshotDate") == F.lit(day))

@@ -64,7 +64,7 @@ def run_daily(
         appended = ingest.ingest_visit_files(spark, sources["visit_lines"], sources["visits"], store)
         steps.append(Step("ingest", "visits", 1, appended.count()))
     except Exception as exc:
-        steps.append(Step("ingest", "visits", -1, detail=f"{type(exc).__name__}: {exc}"[:500]))
+        steps.append(Step("ingest", "visits", -1, detail=f"{type(exc).__name__}: {exc}"))
         return report_frame(spark, steps)
 
     visits = ingest.current_visits(spark, sources["visits"], store)
@@ -82,5 +82,5 @@ def run_daily(
         folder, manifest = snapshots.snapshot_tables(spark, tables, snapshot_root or f"{root}/snapshots", as_of)
         steps.append(Step("snapshot", "operational", 1, manifest.agg(F.sum("row_count")).first()[0], detail=folder))
     except Exception as exc:
-        steps.append(Step("snapshot", "operational", -1, detail=f"{type(exc).__name__}: {exc}"[:500]))
+        steps.append(Step("snapshot", "operational", -1, detail=f"{type(exc).__name__}: {exc}"))
     return report_frame(spark, steps)

@@ -104,7 +104,7 @@ class WarehouseBuild:
         except LoadFailed:
             raise
         except Exception as exc:
-            self._record(Step(step, target, -1, detail=f"{type(exc).__name__}: {exc}"[:500]))
+            self._record(Step(step, target, -1, detail=f"{type(exc).__name__}: {exc}"))
             raise LoadFailed(f"{step} {target} failed: {exc}", self.steps) from exc
 
     def _write(self, df: DataFrame, name: str, step: str, dropped: dict | None = None) -> Dim:

@@ -64,3 +64,13 @@ def test_keys_start_after_offset(spark):
     rows = spark.createDataFrame([(3,), (1,), (2,)], "k long")
     out = assign_keys(rows, ["k"], "key", start=11, partitions=3)
     assert sorted((r.k, r.key) for r in out.collect()) == [(1, 11), (2, 12), (3, 13)]
+
+
+def test_keys_of_a_small_table_use_few_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        out = assign_keys(spark.range(100).toDF("k"), ["k"], "key")
+        assert out.rdd.getNumPartitions() <= 2
+        assert all(r.key == r.k + 1 for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
