@@ -94,7 +94,9 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     tokens = estimated_tokens(F.col(text))
-    totals = docs.groupBy(F.col(source).alias("_source")).agg(F.sum(tokens).alias("_total"), F.count(F.lit(1)).alias("_rows"))
+    # Never null, so that joins and windows can share one shuffle by it.
+    named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    totals = docs.groupBy(named.alias("_source")).agg(F.sum(tokens).alias("_total"), F.count(F.lit(1)).alias("_rows"))
     totals = totals.checkpoint()
     corpus, largest = totals.agg(F.sum("_total"), F.max("_total")).first()
     if corpus is None:
@@ -110,7 +112,8 @@ def mix_sources(
     used = (
         docs.drop("pass", "block")
         .withColumn("_tokens", tokens)
-        .join(plan, F.col(source).eqNullSafe(F.col("_source")))
+        .withColumn("_source", named)
+        .join(plan, "_source")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("_uses").cast("int") - 1)))
         .withColumn("_order", uniform)
         .withColumn("_slot", F.floor(F.col("_order") * slots))
@@ -119,14 +122,12 @@ def mix_sources(
     before = Window.partitionBy("_source", "pass").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     sums = used.groupBy(*key).agg(F.sum("_tokens").alias("_slot_tokens"))
     starts = sums.select(*key, F.coalesce(F.sum("_slot_tokens").over(before), F.lit(0)).alias("_start"))
-    starts = starts.select(F.struct(*key).alias("_key"), "_start")
 
     earlier = Window.partitionBy(*key).orderBy("_order", doc_id).rowsBetween(Window.unboundedPreceding, -1)
-    same = F.col("_source").eqNullSafe(F.col("_key._source")) & (F.col("pass") == F.col("_key.pass"))
     position = F.col("pass") * F.col("_total") + F.col("_start") + F.coalesce(F.sum("_tokens").over(earlier), F.lit(0))
     columns = [c for c in docs.columns if c not in ("pass", "block")]
     return (
-        used.join(starts, same & (F.col("_slot") == F.col("_key._slot")))
+        used.join(starts, key)
         .withColumn("_part", position / (F.col("_uses") * F.col("_total")))
         .filter("_part < 1")
         .select(*columns, "pass", F.floor(F.col("_part") * blocks).alias("block"))
