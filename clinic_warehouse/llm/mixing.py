@@ -25,6 +25,8 @@ from clinic_warehouse.session import ensure_checkpoint_dir
 BYTES_PER_TOKEN = 4
 SLOT_ROWS = 5_000
 BLOCK_TOKENS = 1_000_000
+# Sources up to which every executor gets the plan, so that no source is gathered.
+BROADCAST_ROWS = 1_000_000
 # Exponents tried in one pass over the sources.
 _PROBES = 16
 
@@ -98,7 +100,7 @@ def mix_sources(
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     totals = docs.groupBy(named.alias("_source")).agg(F.sum(tokens).alias("_total"), F.count(F.lit(1)).alias("_rows"))
     totals = totals.checkpoint()
-    corpus, largest = totals.agg(F.sum("_total"), F.max("_total")).first()
+    corpus, largest, n_sources = totals.agg(F.sum("_total"), F.max("_total"), F.count(F.lit(1))).first()
     if corpus is None:
         return docs.withColumns({"pass": F.lit(0), "block": F.lit(0).cast("long")})
     exponent = temperature(totals.select((F.col("_total") / corpus).alias("share")), max_repeats, min_entropy)
@@ -113,7 +115,7 @@ def mix_sources(
         docs.drop("pass", "block")
         .withColumn("_tokens", tokens)
         .withColumn("_source", named)
-        .join(plan, "_source")
+        .join(F.broadcast(plan) if n_sources <= BROADCAST_ROWS else plan, "_source")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("_uses").cast("int") - 1)))
         .withColumn("_order", uniform)
         .withColumn("_slot", F.floor(F.col("_order") * slots))
