@@ -39,6 +39,7 @@ class Dim:
         return self.df
 
 
+DATE_KEYS = {"FactVisits": "DateKey", "FactDoctorShifts": "ShiftDateKey"}
 VISIT_REASONS = ("clinic", "date", "patient", "doctor", "procedure")
 SHIFT_REASONS = ("clinic", "date", "shift", "doctor")
 

@@ -35,7 +35,7 @@ from clinic_warehouse.operators.dimensions import (
     PATIENT_TRACKED,
     patient_attributes,
 )
-from clinic_warehouse.operators.keys import assign_keys_counted
+from clinic_warehouse.operators.keys import assign_keys, assign_keys_counted
 from clinic_warehouse.session import ensure_checkpoint_dir
 from clinic_warehouse.schemas import CONTRACTS
 
@@ -295,3 +295,53 @@ def patient_moves(history: DataFrame) -> DataFrame:
         "from_city",
         F.col("PatientCity").alias("to_city"),
     )
+
+
+def rebuilt_history(snapshots: DataFrame) -> DataFrame:
+    """The whole history from all snapshots at once, as applying them day by day gives it.
+
+    Days on which a patient's rows conflict are left out for that patient. The
+    days that hold rows are numbered, so an absence shows as a gap. A version
+    ends with the next one or with the first day of the gap, whichever is first.
+    """
+    days = [row[0] for row in snapshots.select("SnapshotDate").distinct().orderBy("SnapshotDate").collect()]
+    calendar = snapshots.sparkSession.createDataFrame(
+        list(zip(days, range(len(days)), [*days[1:], None])), "SnapshotDate date, _day int, _following date"
+    )
+    own = Window.partitionBy("PatientID").orderBy("SnapshotDate")
+    span = Window.partitionBy("PatientID", "_span")
+    placed = (
+        accepted_snapshot_rows(snapshots)
+        .join(F.broadcast(calendar), "SnapshotDate")
+        .withColumn("_span", F.col("_day") - F.row_number().over(own))
+        .withColumn("_gap", F.max_by("_following", "_day").over(span))
+    )
+    values = F.struct("_span", *PATIENT_TRACKED)
+    opened = (
+        placed.filter(~F.col("_skip"))
+        .withColumn("_same", values.eqNullSafe(F.lag(values).over(own)))
+        .filter(~F.col("_same"))
+        .withColumn("_next", F.lead(F.struct("_span", "SnapshotDate")).over(own))
+    )
+    end = F.when(F.col("_next._span") == F.col("_span"), F.col("_next.SnapshotDate")).otherwise(F.col("_gap"))
+    versions = opened.select(
+        F.col("PatientID").cast("long"),
+        *PATIENT_TRACKED,
+        F.col("SnapshotDate").alias("StartDate"),
+        end.alias("EndDate"),
+        end.isNull().cast("int").alias("IsCurrent"),
+    )
+    return assign_keys(versions, ["StartDate", "PatientID"], "PatientKey").select(*history_schema().names)
+
+
+def history_differences(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Versions ``missing`` or ``surplus`` in the kept history, or ``different`` from the rebuilt ones."""
+    key = ["PatientID", "StartDate"]
+    values = F.struct("PatientKey", *PATIENT_TRACKED, "EndDate", "IsCurrent")
+    both = kept.select(*key, values.alias("kept")).join(rebuilt.select(*key, values.alias("rebuilt")), key, "full")
+    problem = (
+        F.when(F.col("kept").isNull(), "missing")
+        .when(F.col("rebuilt").isNull(), "surplus")
+        .when(F.col("kept") != F.col("rebuilt"), "different")
+    )
+    return both.withColumn("problem", problem).filter("problem is not null")

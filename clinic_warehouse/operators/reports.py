@@ -205,6 +205,131 @@ def shift_coverage_by_clinic_day(shift_rows: DataFrame) -> DataFrame:
     )
 
 
+def patient_retention_by_cohort(rows: DataFrame) -> DataFrame:
+    """Of the patients first seen in a month, how many come back in each later month."""
+    seen = rows.select("PatientKey", _month("DateKey").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("PatientKey"))
+
+    def months(c: str) -> F.Column:
+        return F.floor(F.col(c) / 100) * 12 + F.col(c) % 100
+
+    per = (
+        seen.withColumn("cohort", first)
+        .groupBy("cohort", (months("month") - months("cohort")).cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("patients"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("patients"))).over(Window.partitionBy("cohort"))
+    return per.withColumn("cohort_size", size).withColumn("retention", F.col("patients") / F.col("cohort_size"))
+
+
+def clinic_scorecard(
+    visits: DataFrame,
+    doctor_shifts: DataFrame,
+    clinics: DataFrame,
+    from_month: int | None = None,
+    to_month: int | None = None,
+) -> DataFrame:
+    """Visits, patients, revenue and staffed hours per clinic and period, with subtotals.
+
+    Takes the two fact tables and the clinic dimension. Months are
+    ``year * 100 + month``, both ends included. A NULL clinic stands for all
+    clinics, a NULL month for the whole year and a NULL year for the whole range.
+    """
+
+    def within(fact: DataFrame, date_key: str) -> DataFrame:
+        if from_month is not None:
+            fact = fact.filter(F.col(date_key) >= from_month * 100)
+        if to_month is not None:
+            fact = fact.filter(F.col(date_key) < (to_month + 1) * 100)
+        return fact.withColumns({"year": _year(date_key), "month": (_month(date_key) % 100).cast("int")})
+
+    keys = ["ClinicKey", "year", "month"]
+    # Added up per patient first, so that the subtotals repeat few rows.
+    seen = within(visits, "DateKey").groupBy(*keys, "PatientKey").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("ProcedureVisitCharge").alias("revenue"), F.lit(0).cast("long").alias("hours")
+    )
+    staffed = within(doctor_shifts, "ShiftDateKey").groupBy(*keys).agg(F.sum("HoursWorked").alias("hours"))
+    both = seen.unionByName(staffed, allowMissingColumns=True).join(clinics.select("ClinicKey", "ClinicID"), "ClinicKey")
+    clinic, year, month = F.col("ClinicID"), F.col("year"), F.col("month")
+    periods = [[year, month], [year], []]
+
+    def total(c: str) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return (
+        both.groupingSets([[*of, *period] for of in ([clinic], []) for period in periods], clinic, year, month)
+        .agg(
+            total("visits").cast("long").alias("visits"),
+            F.count_distinct("PatientKey").alias("patients"),
+            total("revenue").cast("decimal(29,4)").alias("list_revenue"),
+            total("hours").cast("long").alias("shift_hours"),
+        )
+        .select("ClinicID", "year", "month", "visits", "patients", "list_revenue", "shift_hours")
+    )
+
+
+def reconcile_visits_with_files(sent: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per clinic and day that files cover: visits held as sent, missing, and held beyond what was sent.
+
+    Equal visits are counted on both sides and the counts compared, so copies
+    count. A visit with a NULL value equals nothing that was sent.
+    """
+    day = F.to_date("Date").alias("visit_day")
+    covered = sent.select("Clinic", day).distinct()
+    held = visits.select(*VISIT_VALUES, day).join(covered, ["Clinic", "visit_day"], "left_semi")
+    sides = sent.select(*VISIT_VALUES, day, F.lit(1).alias("sent"), F.lit(0).alias("held")).unionByName(
+        held.select(*VISIT_VALUES, "visit_day", F.lit(0).alias("sent"), F.lit(1).alias("held"))
+    )
+    per_visit = sides.groupBy(*VISIT_VALUES, "visit_day").agg(F.sum("sent").alias("sent"), F.sum("held").alias("held"))
+    missing = F.greatest(F.col("sent") - F.col("held"), F.lit(0))
+    return per_visit.groupBy("Clinic", "visit_day").agg(
+        F.sum("sent").alias("file_visits"),
+        F.sum("held").alias("table_visits"),
+        F.sum(F.least("sent", "held")).alias("matched"),
+        F.sum(missing).alias("missing"),
+        F.sum(F.greatest(F.col("held") - F.col("sent"), F.lit(0))).alias("surplus"),
+        F.coalesce(F.sum(F.when(missing > 0, F.col("Charge") * missing)), F.lit(0)).cast("decimal(29,4)").alias("missing_charge"),
+    )
+
+
+def doctor_shift_conflicts(doctor_shifts: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Scheduled shifts that overlap another of the same doctor at another clinic.
+
+    ``shifts`` has the repaired times. Equal bookings are counted and compared
+    once. A shift is at most a day long, so it lies in one or two days; two
+    bookings are compared on the day on which the later one starts. So a doctor
+    with very many bookings is spread over days, and a day's bookings that
+    differ are at most clinics times shift patterns.
+    """
+    midnight = F.to_date("ShiftDate").cast("timestamp_ntz")
+
+    def at(c: str) -> F.Column:
+        return midnight + F.make_dt_interval(secs=F.col(c))
+
+    end = at("ShiftEnd") + F.make_dt_interval(days=(F.col("ShiftEnd") <= F.col("ShiftStart")).cast("int"))
+    timed = shifts.filter("ShiftStart BETWEEN 0 AND 86399 AND ShiftEnd BETWEEN 0 AND 86399")
+    booked = (
+        doctor_shifts.dropna(subset=["DoctorID", "ClinicID", "ShiftDate"])
+        .join(timed, "ShiftID")
+        .select("DoctorsShiftID", "DoctorID", "ClinicID", at("ShiftStart").alias("starts_at"), end.alias("ends_at"))
+    )
+    slot = ["DoctorID", "ClinicID", "starts_at", "ends_at"]
+    last_day = F.to_date(F.col("ends_at") - F.make_dt_interval(secs=F.lit(1)))
+    days = F.explode(F.array_distinct(F.array(F.to_date("starts_at"), last_day))).alias("day")
+    slots = booked.groupBy(*slot).agg(F.count(F.lit(1)).alias("bookings")).select(*slot, "bookings", days)
+    a, b = slots.alias("a"), slots.alias("b")
+    overlap = (
+        (F.col("a.DoctorID") == F.col("b.DoctorID"))
+        & (F.col("a.day") == F.col("b.day"))
+        & (F.col("a.ClinicID") != F.col("b.ClinicID"))
+        & (F.col("a.starts_at") < F.col("b.ends_at"))
+        & (F.col("b.starts_at") < F.col("a.ends_at"))
+        & (F.to_date(F.greatest("a.starts_at", "b.starts_at")) == F.col("a.day"))
+    )
+    conflicts = a.join(b, overlap).groupBy(*[F.col(f"a.{c}") for c in slot]).agg(F.sum("b.bookings").alias("conflicts"))
+    return booked.join(conflicts, slot).select("DoctorsShiftID", *slot, "conflicts")
+
+
 # Repeated operational rows ----------------------------------------------------
 def _members(df: DataFrame, keys: list[str], qualifying: DataFrame) -> DataFrame:
     """Rows of ``df`` whose group (NULL equal to NULL) is in ``qualifying``."""

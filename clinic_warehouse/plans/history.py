@@ -42,8 +42,18 @@ def _through(tag: str | None) -> dt.date | None:
     return dt.datetime.strptime(tag[len("through"):], "%Y%m%d").date()
 
 
+def _rebuilds(store: TableStore) -> TableStore:
+    return TableStore(store.spark, f"{store.root}/_rebuilt_histories")
+
+
+def _in_force(store: TableStore, table: str) -> str:
+    """The name under which the history is kept: that of its last rebuild, if any."""
+    return _rebuilds(store).published_tables().get(table, table)
+
+
 def read_history(spark: SparkSession, store: TableStore, table: str = HISTORY_TABLE) -> DataFrame | None:
     """The kept history: the closed versions up to the newest current state, plus that state."""
+    table = _in_force(store, table)
     latest = store.latest_version(f"{table}_current")
     if latest is None:
         return None
@@ -67,6 +77,7 @@ def load_patient_history(
 
     ``until`` stops after the last snapshot on or before that day.
     """
+    table = _in_force(store, table)
     store.write_version(H.snapshot_rejects(snapshots), f"{table}_rejects")
     latest = store.latest_version(f"{table}_current")
     if latest is None:
@@ -102,5 +113,31 @@ def load_patient_history(
     return Dim(history, None)
 
 
+def rebuild_patient_history(
+    spark: SparkSession, snapshots: DataFrame, store: TableStore, table: str = HISTORY_TABLE
+) -> DataFrame:
+    """Replace the kept history by one computed anew from ``snapshots``; return that.
+
+    What the kept history had missing, surplus or different goes to
+    ``<table>_differences``. The rebuilt one is written under a name of its own
+    and put in force last; until then the kept one is read, and later snapshots
+    are applied to whichever is in force.
+    """
+    path, _ = store.write_version(H.rebuilt_history(snapshots), f"{table}_all")
+    rebuilt = store.read(path)
+    kept = read_history(spark, store, table)
+    if kept is None:
+        kept = spark.createDataFrame([], H.history_schema())
+    store.write_version(H.history_differences(kept, rebuilt), f"{table}_differences")
+    last = snapshots.agg(F.max("SnapshotDate")).first()[0]
+    if last is not None:
+        name, tag = f"{table}_{new_stamp()}", f"through{last:%Y%m%d}"
+        store.append(rebuilt.filter("IsCurrent = 0"), f"{name}_closed", batch=tag)
+        store.write_version(rebuilt.filter("IsCurrent = 1"), f"{name}_current", tag=tag)
+        published = _rebuilds(store)
+        published.publish(published.published_tables() | {table: name})
+    return rebuilt
+
+
 def snapshot_rejects_table(store: TableStore, table: str = HISTORY_TABLE) -> DataFrame | None:
     return store.read_latest(f"{table}_rejects")

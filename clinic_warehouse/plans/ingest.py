@@ -8,6 +8,10 @@ The visits table is append-only: the operational table a run starts from,
 plus the committed append batches of earlier runs. New rows are those equal
 to no existing visit on all six values, so a rerun, or a restart after a
 stop, inserts nothing twice; a batch is visible only once Spark committed it.
+Its files are kept by visit month.
+
+Site layouts are parameters: a further site needs its header and, if its files
+name no clinic, the clinic as a constant.
 """
 
 from __future__ import annotations
@@ -20,12 +24,17 @@ from pyspark.sql import functions as F
 from clinic_warehouse.operators import landing
 from clinic_warehouse.operators.keys import assign_keys
 from clinic_warehouse.schemas import OPERATIONAL, VISIT_VALUES
+from clinic_warehouse.sources.landing_files import read_landed_files
 from clinic_warehouse.sources.store import TableStore
 
 STAGING = "staged_visit_lines"
 QUARANTINE = "rejected_visit_lines"
 CLASSIFIED = "classified_visit_lines"
 APPENDED = "visits"
+APPENDED_SCHEMA = (
+    "ID bigint, Date timestamp_ntz, Clinic bigint, Patient bigint, Doctor bigint, Procedure bigint, "
+    "Charge decimal(19,4), file_name string, line_no int"
+)
 
 
 @dataclass
@@ -43,9 +52,15 @@ class LandingRun:
         return landing.rejected_lines(self.classified, self.files)
 
 
-def classify_landing(spark: SparkSession, lines: DataFrame, store: TableStore) -> LandingRun:
+def classify_landing(
+    spark: SparkSession,
+    lines: DataFrame,
+    store: TableStore,
+    layouts: dict[str, str] = landing.SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = landing.SITE_CONSTANTS,
+) -> LandingRun:
     """Classify the latest landing of every file once and keep the result as a table."""
-    classified, files = landing.classify_lines(lines)
+    classified, files = landing.classify_lines(lines, layouts, constants)
     c_path, _ = store.write_version(classified, CLASSIFIED)
     f_path, _ = store.write_version(files, CLASSIFIED + "_files")
     return LandingRun(store.read(c_path), store.read(f_path))
@@ -63,7 +78,7 @@ def write_quarantine(run: LandingRun, store: TableStore) -> DataFrame:
 
 def current_visits(spark: SparkSession, base: DataFrame, store: TableStore) -> DataFrame:
     """The visits table: the starting table plus every committed append batch."""
-    appended = store.read_appended(APPENDED)
+    appended = store.read_appended(APPENDED, APPENDED_SCHEMA)
     out = base.select("ID", *VISIT_VALUES)
     if appended is not None:
         out = out.unionByName(appended.select("ID", *VISIT_VALUES))
@@ -78,17 +93,36 @@ def append_new_visits(spark: SparkSession, parsed: DataFrame, base: DataFrame, s
     inserted = assign_keys(fresh, ["file_name", "line_no"], "ID", start=top + 1).select(
         F.col("ID").cast("long"), *VISIT_VALUES, "file_name", F.col("line_no").cast("int")
     )
-    path, _ = store.append(inserted, APPENDED)
-    return store.read(path)
-
-
-def ingest_visit_files(spark: SparkSession, lines: DataFrame, base: DataFrame, store: TableStore) -> DataFrame:
+    path, _ = store.append(inserted, APPENDED, by=F.date_format("Date", "yyyyMM"))
+    return spark.read.schema(APPENDED_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+
+
+def ingest_visit_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    base: DataFrame,
+    store: TableStore,
+    layouts: dict[str, str] = landing.SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = landing.SITE_CONSTANTS,
+) -> DataFrame:
     """Stage, quarantine and append one run of landed files; return the appended rows."""
-    run = classify_landing(spark, lines, store)
+    run = classify_landing(spark, lines, store, layouts, constants)
     write_staging(run, store)
     write_quarantine(run, store)
     return append_new_visits(spark, run.parsed(), base, store)
 
 
+def load_visit_folder(
+    spark: SparkSession,
+    folder: str,
+    base: DataFrame,
+    store: TableStore,
+    layouts: dict[str, str] = landing.SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = landing.SITE_CONSTANTS,
+) -> DataFrame:
+    """Load the CSV visit files below ``folder``; return the appended rows."""
+    return ingest_visit_files(spark, read_landed_files(spark, folder), base, store, layouts, constants)
+
+
 def empty_visits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], OPERATIONAL["visits"])

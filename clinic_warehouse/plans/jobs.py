@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinic_warehouse.operators.landing import SITE_CONSTANTS, SITE_LAYOUTS
 from clinic_warehouse.plans import ingest
 from clinic_warehouse.plans.warehouse import LoadFailed, Step, WarehouseBuild, report_frame
 from clinic_warehouse.schemas import WAREHOUSE
 from clinic_warehouse.sources import snapshots
+from clinic_warehouse.sources.landing_files import read_landed_files
 from clinic_warehouse.sources.operational import TABLES, OperationalTables
 from clinic_warehouse.sources.store import TableStore
 
@@ -56,12 +58,20 @@ def run_daily(
     root: str,
     as_of: dt.date,
     snapshot_root: str | None = None,
+    landing_folder: str | None = None,
+    layouts: dict[str, str] = SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = SITE_CONSTANTS,
 ) -> DataFrame:
-    """Ingest, reload the warehouse, snapshot; stop at the first failed step."""
+    """Ingest, reload the warehouse, snapshot; stop at the first failed step.
+
+    Visits come from the CSV files below ``landing_folder``, or without one
+    from the ``visit_lines`` table.
+    """
     store = TableStore(spark, root)
     steps: list[Step] = []
     try:
-        appended = ingest.ingest_visit_files(spark, sources["visit_lines"], sources["visits"], store)
+        lines = read_landed_files(spark, landing_folder) if landing_folder else sources["visit_lines"]
+        appended = ingest.ingest_visit_files(spark, lines, sources["visits"], store, layouts, constants)
         steps.append(Step("ingest", "visits", 1, appended.count()))
     except Exception as exc:
         steps.append(Step("ingest", "visits", -1, detail=f"{type(exc).__name__}: {exc}"))

@@ -17,7 +17,8 @@ from clinic_warehouse import functions
 from clinic_warehouse.operators import approx, audits, dimensions, facts, history, landing, reports
 from clinic_warehouse.plans import history as history_load
 from clinic_warehouse.plans import ingest, jobs
-from clinic_warehouse.plans.warehouse import WarehouseBuild, table_counts
+from clinic_warehouse.plans.monthly_fact import MonthlyVisitFact
+from clinic_warehouse.plans.warehouse import WarehouseBuild, published_load, table_counts
 from clinic_warehouse.session import configure, new_run_root
 from clinic_warehouse.sources import operational, snapshots
 from clinic_warehouse.sources.operational import OperationalTables
@@ -111,6 +112,21 @@ def fact_shifts_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.dropped_counts(build.matched_doctor_shifts(), facts.SHIFT_REASONS)
 
 
+def visit_fact_daily_partitioned(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
+    """The visit fact kept by visit month; ``months`` reloads only those."""
+    build = warehouse_build(spark, data_dir, "visit_fact_daily_partitioned")
+    return MonthlyVisitFact(_store(spark, "monthly_visit_fact")).load(build, months)
+
+
+def refresh_visit_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed visits added to the stored visit fact, month by month."""
+    build = warehouse_build(spark, data_dir, "refresh_visit_fact")
+    fact, visits = MonthlyVisitFact(_store(spark, "monthly_visit_fact")), _store(spark, "visits")
+    fact.load(build)
+    ingest.ingest_visit_files(spark, build.sources["visit_lines"], build.sources["visits"], visits)
+    return fact.add_appended(build, visits)
+
+
 def top_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit fact capped at the ten million lowest visit keys."""
     return warehouse_build(spark, data_dir, "top_visits", limit=TOP_VISITS).table("FactVisits")
@@ -202,6 +218,12 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir, "patient_history")[2].df
 
 
+def patient_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history computed anew from all snapshots, put in place of the kept one."""
+    src, store, _ = _history(spark, data_dir, "patient_history_rebuild")
+    return history_load.rebuild_patient_history(spark, src["patient_snapshots"], store)
+
+
 def patient_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients added, changed or deleted by each snapshot."""
     return history.snapshot_changes(_history(spark, data_dir, "patient_snapshot_changes")[2].df)
@@ -302,6 +324,12 @@ def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_summary(_sources(spark, data_dir)["visit_lines"])
 
 
+def reconcile_visits_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinic and day, how the visits table differs from the files that the clinics sent."""
+    src, _, run = _landing(spark, data_dir, "reconcile_visits_with_files")
+    return reports.reconcile_visits_with_files(run.parsed(), src["visits"])
+
+
 # Reports -------------------------------------------------------------------
 def _visit_rows(build: WarehouseBuild) -> DataFrame:
     return facts.fact_visit_rows(build.matched_visits())
@@ -346,6 +374,24 @@ def new_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.new_patients_by_month(_visit_rows(warehouse_build(spark, data_dir, "new_patients_by_month")))
 
 
+def patient_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the patients first seen in a month that come back in later months."""
+    return reports.patient_retention_by_cohort(_visit_rows(warehouse_build(spark, data_dir, "patient_retention")))
+
+
+def published_clinic_scorecard(
+    spark: SparkSession, data_dir: str, from_month: int | None = None, to_month: int | None = None
+) -> DataFrame:
+    """Visits, patients, revenue and staffed hours per clinic and period, read from a published load."""
+    build = warehouse_build(spark, data_dir, "published_clinic_scorecard")
+    if not build.store.published_loads():
+        build.run()
+    tables = published_load(build.store)
+    return reports.clinic_scorecard(
+        tables["FactVisits"], tables["FactDoctorShifts"], tables["DimClinics"], from_month, to_month
+    )
+
+
 def charge_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much charges differ from list prices, per procedure."""
     src = _sources(spark, data_dir)
@@ -385,6 +431,12 @@ def shift_coverage_by_clinic_day(spark: SparkSession, data_dir: str) -> DataFram
     return reports.shift_coverage_by_clinic_day(_shift_rows(warehouse_build(spark, data_dir, "shift_coverage_by_clinic_day")))
 
 
+def doctor_shift_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled shifts that a doctor cannot work, being booked at another clinic at the same time."""
+    src = _sources(spark, data_dir)
+    return reports.doctor_shift_conflicts(src["doctor_shifts"], dimensions.shift_rows(src["shifts"]))
+
+
 def duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits entered more than once with all six values equal."""
     return reports.duplicate_visits(_sources(spark, data_dir)["visits"])

@@ -155,11 +155,11 @@ class WarehouseBuild:
                 return Dim(self.store.read(self.paths[name]), self.rows[name])
             return self._run("fill", name, lambda: self._write(self._dimension_frame(name), name, "fill"))
 
-    def matched_visits(self) -> DataFrame:
-        """Every visit with its keys and drop reason, over the written dimensions."""
+    def matched_visits(self, visits: DataFrame | None = None) -> DataFrame:
+        """Every visit (of ``visits``, if given) with its keys and drop reason, over the written dimensions."""
         self.prepare(VISIT_DIMENSIONS)
         return facts.match_visits(
-            self.sources["visits"],
+            self.sources["visits"] if visits is None else visits,
             self.dim("DimClinics"),
             self.dim("DimDates"),
             self.dim("DimPatients"),
@@ -185,7 +185,8 @@ class WarehouseBuild:
         observed = matched.observe(
             obs, *[F.count_if(F.col("drop_reason") == r).alias(r) for r in reasons]
         )
-        fact = to_fact(observed)
+        # In date order within each file, so that a report on some months skips the rest of it.
+        fact = to_fact(observed).sortWithinPartitions(facts.DATE_KEYS[name])
         path, rows = self.store.write_version(fact, name)
         dropped = {r: int(obs.get[r]) for r in reasons}
         if name == "FactVisits" and self.limit is not None and rows > self.limit:
@@ -279,6 +280,11 @@ class WarehouseBuild:
         return report_frame(self.spark, self.steps)
 
 
+def published_load(store: TableStore) -> dict[str, DataFrame]:
+    """The tables of the newest published load by name; none if nothing is published."""
+    return {name: store.read(path) for name, path in store.published_tables().items()}
+
+
 def report_frame(spark: SparkSession, steps: list[Step]) -> DataFrame:
     """One row per step: status +1 or -1, rows written and dropped."""
     rows = [

@@ -20,11 +20,13 @@ from __future__ import annotations
 import threading
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Stands between a batch's name and the stamp of the attempt to write it.
 ATTEMPT = "-"
+# Names the folders of a write that is split by a value.
+PART = "part"
 
 _STAMP_LOCK = threading.Lock()
 _LAST_STAMP = [0]
@@ -88,15 +90,32 @@ class TableStore:
 
     # Full versions -----------------------------------------------------
     def write_version(self, df: DataFrame, table: str, tag: str | None = None) -> tuple[str, int]:
-        """Write ``df`` as a new version of ``table``; return its path and row count.
-
-        The row count is observed while writing, so it costs no extra job.
-        """
+        """Write ``df`` as a new version of ``table``; return its path and row count."""
         name = f"v{new_stamp()}" + (f"_{tag}" if tag else "")
         path = f"{self.table_path(table)}/{name}"
-        obs = Observation(f"rows_{table}_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return path, int(obs.get["rows"])
+        return path, self._write(df, path)
+
+    @staticmethod
+    def _write(df: DataFrame, path: str, by: Column | None = None) -> int:
+        """Write ``df`` and return its row count, observed while writing.
+
+        ``by`` splits the files into one folder per value, ``part=<value>``.
+        The column it is computed from stays in the files, so a folder can be
+        read on its own.
+        """
+        obs = Observation(f"rows_{path.rsplit('/', 1)[-1]}")
+        if by is not None:
+            df = df.withColumn(PART, by).hint("rebalance", F.col(PART))
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
+        (writer if by is None else writer.partitionBy(PART)).parquet(path)
+        return int(obs.get["rows"])
+
+    def write_parts(self, df: DataFrame, table: str, by: Column) -> dict[str, str]:
+        """Write ``df`` as a new version split by ``by``; return the folder of each value."""
+        path = f"{self.table_path(table)}/v{new_stamp()}"
+        self._write(df, path, by)
+        folders = [d for d in self.files.list_dirs(path) if d.startswith(f"{PART}=")]
+        return {d.removeprefix(f"{PART}="): f"{path}/{d}" for d in folders}
 
     def write_if_empty(self, df: DataFrame, table: str) -> tuple[bool, str | None]:
         """Write ``df`` as the first rows of ``table`` only if the table has none.
@@ -135,8 +154,10 @@ class TableStore:
         return name.split("_", 1)[1] if "_" in name else None
 
     # Append batches ----------------------------------------------------
-    def append(self, df: DataFrame, table: str, batch: str | None = None) -> tuple[str, int]:
-        """Append ``df`` as a new batch of ``table``.
+    def append(
+        self, df: DataFrame, table: str, batch: str | None = None, by: Column | None = None
+    ) -> tuple[str, int]:
+        """Append ``df`` as a new batch of ``table``, its files split by ``by`` if given.
 
         A named ``batch`` (for example a stream epoch) is written once: if a
         committed batch of that name exists, nothing is written again. Every
@@ -147,9 +168,7 @@ class TableStore:
         if done is not None:
             return done, -1
         path = f"{self.table_path(table)}/batch{batch or ''}{ATTEMPT}{new_stamp()}"
-        obs = Observation(f"rows_{table}_{path.rsplit('/', 1)[-1]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return path, int(obs.get["rows"])
+        return path, self._write(df, path, by)
 
     @staticmethod
     def batch_name(path: str) -> str:
@@ -170,11 +189,15 @@ class TableStore:
             if d.startswith("batch") and self.files.committed(f"{base}/{d}")
         ]
 
-    def read_appended(self, table: str, schema=None) -> DataFrame | None:
-        paths = self.batches(table)
+    def read_appended(self, table: str, schema=None, after: str = "") -> DataFrame | None:
+        """The rows of all committed batches of ``table``, or of those behind the path ``after``.
+
+        Batches whose files are split may hold none at all; they need a ``schema``.
+        """
+        paths = [p for p in self.batches(table) if p > after]
         if not paths:
             return None
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
