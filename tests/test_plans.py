@@ -8,12 +8,17 @@ import pytest
 
 from clinic_warehouse.plans import queries
 
+
+def takes_only_a_folder(fn) -> bool:
+    """Whether ``fn`` can be called with a session and a folder alone."""
+    parameters = inspect.signature(fn).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
 NAMES = sorted(
     name
     for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if fn.__module__ == queries.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+    if fn.__module__ == queries.__name__ and not name.startswith("_") and takes_only_a_folder(fn)
 )
 
 FORBIDDEN = (
