@@ -171,9 +171,19 @@ def classify_lines(
     """
     latest = latest_landings(lines)
     files = landed_files(latest, layouts)
+    return classify_latest(latest, files, layouts, constants), files
+
+
+def classify_latest(
+    latest: DataFrame,
+    files: DataFrame,
+    layouts: dict[str, str] = SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = SITE_CONSTANTS,
+) -> DataFrame:
+    """The classified data lines, from the ``latest`` landings and the ``landed_files`` of them."""
     accepted = files.filter("header_ok").select("file_name", "site", "visit_day")
     data = latest.filter(F.col("line_no") >= 2).join(accepted, "file_name", "inner")
-    return type_fields(bind_fields(data, layouts, constants)), files
+    return type_fields(bind_fields(data, layouts, constants))
 
 
 def _long(c: Column) -> Column:
@@ -330,16 +340,17 @@ def merge_visits(target: DataFrame, source: DataFrame, prune: bool = True) -> tu
     return merged, inserted
 
 
-def file_summary(lines: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS,
-                 constants: dict[str, dict[str, str]] = SITE_CONSTANTS) -> DataFrame:
-    """One row per landed file: landings, lateness, and lines loaded or rejected."""
+def file_summary(lines: DataFrame, classified: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per landed file: landings, lateness, and lines loaded or rejected.
+
+    ``classified`` and ``files`` are what ``classify_lines`` makes of ``lines``.
+    """
     parts = file_parts(F.col("file_name"))
     landings = lines.groupBy("file_name").agg(
         F.count_distinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    classified, files = classify_lines(lines, layouts, constants)
     valid = classified.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("valid_rows"))
     out = landings.join(files.select("file_name", "data_lines", "header_ok"), "file_name", "left").join(
         valid, "file_name", "left"

@@ -1,8 +1,9 @@
 """The daily visit load: landed visit files into the operational visits table.
 
-One pass classifies every line of each file's latest landing and is written
-once; the staging table, the quarantine table and the typed rows all read
-that written table, so the landing zone is scanned once per run.
+The lines of each file's latest landing are written once and classified from
+there; the staging table, the quarantine table and the typed rows all read the
+classified table. So a run reads the landing zone's lines once, after a pass
+over file names and landing times alone.
 
 The visits table is append-only: the operational table a run starts from,
 plus the committed append batches of earlier runs. New rows are those equal
@@ -29,6 +30,7 @@ from clinic_warehouse.sources.store import TableStore
 
 STAGING = "staged_visit_lines"
 QUARANTINE = "rejected_visit_lines"
+LATEST = "latest_visit_lines"
 CLASSIFIED = "classified_visit_lines"
 APPENDED = "visits"
 APPENDED_SCHEMA = (
@@ -60,10 +62,14 @@ def classify_landing(
     constants: dict[str, dict[str, str]] = landing.SITE_CONSTANTS,
 ) -> LandingRun:
     """Classify the latest landing of every file once and keep the result as a table."""
-    classified, files = landing.classify_lines(lines, layouts, constants)
-    c_path, _ = store.write_version(classified, CLASSIFIED)
-    f_path, _ = store.write_version(files, CLASSIFIED + "_files")
-    return LandingRun(store.read(c_path), store.read(f_path))
+
+    def written(df: DataFrame, table: str) -> DataFrame:
+        path, _ = store.write_version(df, table)
+        return store.read(path)
+
+    latest = written(landing.latest_landings(lines), LATEST)
+    files = written(landing.landed_files(latest, layouts), CLASSIFIED + "_files")
+    return LandingRun(written(landing.classify_latest(latest, files, layouts, constants), CLASSIFIED), files)
 
 
 def write_staging(run: LandingRun, store: TableStore) -> DataFrame:

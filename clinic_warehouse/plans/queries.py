@@ -321,7 +321,8 @@ def merge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per landed file: site, day, landings, lateness, lines loaded and failed."""
-    return landing.file_summary(_sources(spark, data_dir)["visit_lines"])
+    src, _, run = _landing(spark, data_dir, "landing_file_summary")
+    return landing.file_summary(src["visit_lines"], run.classified, run.files)
 
 
 def reconcile_visits_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
