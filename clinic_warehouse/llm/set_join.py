@@ -187,10 +187,13 @@ def _indexed_sets(docs: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between similar sets, enough to connect them."""
     listed = sets.select("set_id", "size", F.explode("first").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("size", "set_id")
+    # One row per size, so that a common shingle's list never has to be in one task.
+    sizes = listed.groupBy("shingle", "size").agg(F.min("set_id").alias("lowest"))
+    by_size = Window.partitionBy("shingle").orderBy("size")
     apart = F.lag("size").over(by_size) * 100 < F.col("size") * SIMILAR
-    head = F.when(F.coalesce(apart, F.lit(True)), F.col("set_id"))
-    blocks = listed.withColumn("head", head).withColumn("head", F.last("head", ignorenulls=True).over(by_size))
+    head = F.when(F.coalesce(apart, F.lit(True)), F.col("lowest"))
+    heads = sizes.withColumn("head", head).withColumn("head", F.last("head", ignorenulls=True).over(by_size))
+    blocks = listed.join(heads, ["shingle", "size"])
     classes = components(blocks.select("set_id", "head"))
 
     member = sets.join(classes, sets["set_id"] == classes["node"], "left").select(
