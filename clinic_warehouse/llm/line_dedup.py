@@ -6,9 +6,9 @@ a line is held to two templates, each with one half of its remaining fields
 left open; so a line that differs from others in some fields still shares a
 template with them.
 
-A template recurs if many documents hold it between different neighbouring
-lines. Copies of one document have the same lines around theirs, so they do
-not make a line recurrent: whole copies are left to document deduplication.
+A template recurs if documents of many groups hold it. Similar documents are
+one group, so copies of a document, edited or not, do not make its lines
+recurrent: whole copies are left to document deduplication.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinic_warehouse.llm.banded_join import similar_texts
+from clinic_warehouse.llm.components import components
 from clinic_warehouse.llm.text import bind, positions
 from clinic_warehouse.session import ensure_checkpoint_dir
 
 LEADING = 3
-# Different surroundings that make a template recurrent.
-SURROUNDINGS = 10
+# Groups of similar documents that make a template recurrent.
+GROUPS = 10
 # A word with a digit in it.
 _VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
 
@@ -54,25 +56,28 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def described(lines: Column) -> Column:
         return F.transform(
-            positions(F.size(lines)),
-            lambda i: F.struct(
-                i.alias("line"),
-                templates(lines[i]).alias("templates"),
-                F.xxhash64(F.get(lines, i - 1), F.lit(0), F.get(lines, i + 1)).alias("around"),
-            ),
+            positions(F.size(lines)), lambda i: F.struct(i.alias("line"), templates(lines[i]).alias("templates"))
         )
 
     lines = (
         docs.select(_text_id(F.col(text)).alias("text_id"), F.inline(bind(F.split(text, "\n"), described)))
-        .select("text_id", "line", "around", F.explode("templates").alias("template"))
+        .select("text_id", "line", F.explode("templates").alias("template"))
         .checkpoint()
     )
+    # Only templates of that many texts can be in that many groups.
+    common = lines.groupBy("template").agg(F.count_distinct("text_id").alias("texts")).filter(F.col("texts") >= GROUPS)
+    held = lines.join(common, "template", "left_semi").checkpoint()
+    similar = components(similar_texts(docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))))
+    group = F.coalesce("component", "text_id.hash")
     recurring = (
-        lines.groupBy("template")
-        .agg(F.count_distinct("around").alias("surroundings"), F.count_distinct("text_id").alias("texts"))
-        .filter((F.col("surroundings") >= SURROUNDINGS) & (2 * F.col("surroundings") > F.col("texts")))
+        held.select("template", "text_id")
+        .distinct()
+        .join(similar, F.col("text_id.hash") == F.col("node"), "left")
+        .groupBy("template")
+        .agg(F.count_distinct(group).alias("groups"), F.count_distinct("text_id").alias("texts"))
+        .filter((F.col("groups") >= GROUPS) & (2 * F.col("groups") > F.col("texts")))
     )
-    return lines.join(recurring, "template", "left_semi").groupBy("text_id").agg(F.collect_set("line").alias("dropped"))
+    return held.join(recurring, "template", "left_semi").groupBy("text_id").agg(F.collect_set("line").alias("dropped"))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -199,6 +199,15 @@ def _links(sets: DataFrame) -> DataFrame:
     member = sets.join(classes, sets["set_id"] == classes["node"], "left").select(
         F.coalesce("component", "set_id").alias("class"), "set_id", "size", "shingles"
     )
+    return links_within(member)
+
+
+def links_within(member: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect similar sets of one class.
+
+    ``member`` has ``class``, ``set_id``, ``size``, and the ``shingles`` that
+    the set may share with others.
+    """
     volume = member.groupBy("class").agg(F.count(F.lit(1)).alias("sets"), F.sum(F.size("shingles")).alias("volume"))
     n = F.ceil(F.col("volume") / BLOCK_SHINGLES).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")

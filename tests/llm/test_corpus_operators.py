@@ -217,6 +217,22 @@ def test_recurring_templates_are_dropped_but_copies_stay(spark):
     assert line_dedup.drop_recurring_lines(docs).columns == docs.columns
 
 
+def near_copies(seed, n):
+    """Invented copies of one document, each with a few words of its own in most lines."""
+    lines = [prose(seed + i, 100).replace("\n", "") for i in range(8)]
+    return ["\n".join(edited(line, 1000 * i + j, 0.01) for j, line in enumerate(lines)) for i in range(n)]
+
+
+def without_recurring_lines(spark, texts):
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(documents(spark, texts)).collect()}
+    return [got[i] for i in range(len(texts))]
+
+
+def test_near_copies_keep_their_lines(spark):
+    copies = near_copies(400, 60)
+    assert without_recurring_lines(spark, copies) == copies
+
+
 def test_mixture_keeps_every_document_and_its_limits(spark):
     rows = [(i, f"word{i} " * (1 + i % 50), "big" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     docs = spark.createDataFrame([*rows, (None, None, "big")], "doc_id long, text string, source string")
