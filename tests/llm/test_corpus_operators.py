@@ -233,6 +233,17 @@ def test_near_copies_keep_their_lines(spark):
     assert without_recurring_lines(spark, copies) == copies
 
 
+def test_notices_of_several_lines_are_dropped(spark):
+    notice = ["Terms of use apply here", "Copying needs our written consent", "Write to the office below"]
+    own = [[prose(500 + i, 40).replace("\n", ""), prose(600 + i, 40).replace("\n", "")] for i in range(24)]
+    close = ["\n".join([a, *notice, b]) for a, b in own[:12]]
+    spaced = ["\n\n".join([a, *notice, b]) for a, b in own[12:]]
+    got = without_recurring_lines(spark, close)
+    assert got == ["\n".join(texts) for texts in own[:12]]
+    got = without_recurring_lines(spark, spaced)
+    assert got == [f"{a}\n\n\n\n\n{b}" for a, b in own[12:]]
+
+
 def test_mixture_keeps_every_document_and_its_limits(spark):
     rows = [(i, f"word{i} " * (1 + i % 50), "big" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     docs = spark.createDataFrame([*rows, (None, None, "big")], "doc_id long, text string, source string")
