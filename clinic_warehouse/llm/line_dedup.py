@@ -74,8 +74,8 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .distinct()
         .join(similar, F.col("text_id.hash") == F.col("node"), "left")
         .groupBy("template")
-        .agg(F.count_distinct(group).alias("groups"), F.count_distinct("text_id").alias("texts"))
-        .filter((F.col("groups") >= GROUPS) & (2 * F.col("groups") > F.col("texts")))
+        .agg(F.count_distinct(group).alias("groups"))
+        .filter(F.col("groups") >= GROUPS)
     )
     return held.join(recurring, "template", "left_semi").groupBy("text_id").agg(F.collect_set("line").alias("dropped"))
 

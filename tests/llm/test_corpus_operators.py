@@ -244,6 +244,14 @@ def test_notices_of_several_lines_are_dropped(spark):
     assert got == [f"{a}\n\n\n\n\n{b}" for a, b in own[12:]]
 
 
+def test_near_copies_do_not_shield_a_recurring_line(spark):
+    line = "Subscribe to our weekly letter"
+    copies = near_copies(700, 40)
+    own = [prose(800 + i, 40) for i in range(12)]
+    got = without_recurring_lines(spark, [f"{text}\n{line}" for text in copies + own])
+    assert got == copies + own
+
+
 def test_mixture_keeps_every_document_and_its_limits(spark):
     rows = [(i, f"word{i} " * (1 + i % 50), "big" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     docs = spark.createDataFrame([*rows, (None, None, "big")], "doc_id long, text string, source string")
