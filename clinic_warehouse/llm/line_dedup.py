@@ -4,7 +4,8 @@ A template tree of fixed depth sorts lines by their number of fields, then by
 their first fields. Fields with digits are variable from the start. Below that,
 a line is held to two templates, each with one half of its remaining fields
 left open; so a line that differs from others in some fields still shares a
-template with them.
+template with them. A line of too few fields for that, as any without spaces,
+has one template: the whole line, with its numbers variable.
 
 A template recurs if documents of many groups hold it. Similar documents are
 one group, so copies of a document, edited or not, do not make its lines
@@ -29,7 +30,8 @@ _VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
 def templates(line: Column) -> Column:
-    """Hashes of the templates of ``line``; none for a line of fewer than three fields."""
+    """Hashes of the templates of ``line``; none for a blank line, which only sets paragraphs apart."""
+    whole = F.regexp_replace(F.trim(line), r"\d+", "*")
     fixed = F.when(line.rlike(r"\d"), F.regexp_replace(line, _VARIABLE, "*")).otherwise(line)
     fields = F.split(F.trim(fixed), " ")
 
@@ -40,9 +42,9 @@ def templates(line: Column) -> Column:
         lead = F.slice(fields, 1, LEADING)
         return F.when(
             n >= LEADING, F.array_distinct(F.array(F.xxhash64(n, F.lit(0), head), F.xxhash64(n, F.lit(1), lead, tail)))
-        )
+        ).otherwise(F.array(F.xxhash64(n, F.lit(2), whole)))
 
-    return bind(fields, both)
+    return F.when(line.rlike(r"\S"), bind(fields, both))
 
 
 def _text_id(text: Column) -> Column:

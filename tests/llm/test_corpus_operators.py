@@ -252,6 +252,13 @@ def test_near_copies_do_not_shield_a_recurring_line(spark):
     assert got == copies + own
 
 
+def test_short_lines_and_lines_without_spaces_recur_too(spark):
+    own = [prose(900 + i, 40).replace("\n", "") for i in range(12)]
+    unspaced = [f"在{2000 + i}年{chr(0x4E00 + 50 * i)}{chr(0x5E00 + 70 * i)}去了城里" for i in range(12)]
+    texts = [f"{a}\nRead more\n\n{b}\n第{i}页版权所有" for i, (a, b) in enumerate(zip(own, unspaced))]
+    assert without_recurring_lines(spark, texts) == [f"{a}\n\n{b}" for a, b in zip(own, unspaced)]
+
+
 def test_mixture_keeps_every_document_and_its_limits(spark):
     rows = [(i, f"word{i} " * (1 + i % 50), "big" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     docs = spark.createDataFrame([*rows, (None, None, "big")], "doc_id long, text string, source string")
