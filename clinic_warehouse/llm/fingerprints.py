@@ -16,9 +16,8 @@ The vector has two parts:
   of two documents' lanes estimates the cosine of their group counts, within
   about 0.13.
 
-A likeness lane has 18 bits and three lanes share a long, so that the sum of
-three lanes is one addition. The rest of the long holds what the longest
-possible text carries over.
+A likeness lane has 31 bits, enough for the groups of the longest possible
+text, and two lanes share a long, so that the sum of both is one addition.
 """
 
 from __future__ import annotations
@@ -30,13 +29,13 @@ from clinic_warehouse.llm.text import bind, positions
 from clinic_warehouse.operators.keys import assign_keys_counted
 
 IDENTITY_LANES = 4
-LANE_BITS = 18
-LIKENESS_LONGS = 16
+LANE_BITS = 31
+LIKENESS_LONGS = 24
 GROUP_WORDS = 4
 _WORD = 0xFFFFFFFF
 _LANE = (1 << LANE_BITS) - 1
-_LANES = (1 << 3 * LANE_BITS) - 1
-_ONE_EACH = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
+_LANES = (1 << 2 * LANE_BITS) - 1
+_ONE_EACH = 1 | 1 << LANE_BITS
 
 
 def fingerprint(text: Column) -> Column:
@@ -113,7 +112,7 @@ def as_text(fp: Column) -> Column:
     return F.concat(
         F.array_join(F.transform(fp["identity"], lambda x: F.lpad(F.hex(x), 8, "0")), ""),
         F.lpad(F.hex(fp["groups"]), 8, "0"),
-        F.array_join(F.transform(fp["likeness"], lambda x: F.lpad(F.hex(x), 14, "0")), ""),
+        F.array_join(F.transform(fp["likeness"], lambda x: F.lpad(F.hex(x), 16, "0")), ""),
     )
 
 
@@ -127,7 +126,7 @@ def likeness(a: Column, b: Column) -> Column:
                 lambda x: F.array(
                     *[
                         (F.lit(2) * F.shiftright(x, i * LANE_BITS).bitwiseAND(F.lit(_LANE)) - fp["groups"]).cast("double")
-                        for i in range(3)
+                        for i in range(2)
                     ]
                 ),
             )

@@ -100,6 +100,17 @@ def test_fingerprints_add_up_and_measure_likeness(spark):
     assert row.added and row.removed and row.unlike < 0.5 < row.like
 
 
+def test_likeness_of_very_long_texts(spark):
+    n = 600_000
+    lines = [f"w{i}" for i in range(2 * n)]
+    pairs = [(lines[:n], lines[n:]), (lines[:n], lines[n // 4 : n + n // 4]), (["same"] * 300_000, ["same"] * 10)]
+    rows = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in pairs], "a string, b string").repartition(3)
+    both = rows.select(F.length("b").alias("n"), *[fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"]).localCheckpoint()
+    got = {r.n: r.like for r in both.select("n", fingerprints.likeness(F.col("a"), F.col("b")).alias("like")).collect()}
+    unlike, edited_quarter, repeated = (got[len("\n".join(b))] for _, b in pairs)
+    assert unlike < 0.4 and 0.55 < edited_quarter < 0.95 and repeated > 0.99
+
+
 def test_next_document_replaces_the_last_quarter(spark):
     texts = [*ODD, prose(5, 40), "😀bcdefgh"]
     ids = [7 * i - 20 for i in range(len(texts))]
