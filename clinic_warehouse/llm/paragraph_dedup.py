@@ -1,82 +1,25 @@
 """Find passages that repeat across documents, paragraph by paragraph.
 
-Equal paragraphs are found by their hash. For similar ones, each distinct
-paragraph gets ``BANDS`` bands of ``ROWS`` MinHash values of its word shingles;
-paragraphs that agree in a band are compared with the band's first, by exact
-Jaccard similarity. Paragraphs at the threshold of 0.8 agree in at least one
-band in all but (1 - 0.8^ROWS)^BANDS = 0.08 % of cases. Similar and equal
-paragraphs are clustered by components.
+Equal paragraphs are found by their hash, similar ones by ``banded_join``.
+Similar and equal paragraphs are clustered by components.
 
 A passage may span several paragraphs, so repeated ones that follow each other
 count as one passage, and only passages of ``PASSAGE_WORDS`` words are reported.
+A paragraph is a line: a passage inside a longer line that is otherwise
+different is not found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from clinic_warehouse.llm.banded_join import similar_texts
 from clinic_warehouse.llm.components import components
-from clinic_warehouse.llm.set_join import SHINGLE_WORDS, shingles
+from clinic_warehouse.llm.set_join import SHINGLE_WORDS
 from clinic_warehouse.session import ensure_checkpoint_dir
 
-BANDS = 10
-ROWS = 3
-SIMILARITY = 0.8
 PASSAGE_WORDS = 50
-_FACTORS = np.random.default_rng(0).integers(1, 2**63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def bands(own: np.ndarray) -> list[int]:
-    """One hash per band of the MinHash values of a set of shingles."""
-    lowest = (own.view(np.uint64) * _FACTORS).min(axis=1).reshape(BANDS, ROWS)
-    return [xxh64_intdigest(row.tobytes(), seed=i) >> 1 for i, row in enumerate(lowest)]
-
-
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()
-    for batch in batches:
-        keys, found = [], []
-        for key, line in zip(batch["key"].to_pylist(), batch["line"]):
-            if key not in seen:
-                seen.add(key)
-                keys.append(key)
-                found.extend(bands(shingles(line.as_py())))
-        yield pa.record_batch([pa.array(np.repeat(np.array(keys, np.int64), BANDS)), pa.array(found, pa.int64())], ["key", "band"])
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(line.as_py()) for line in batch["line"]]
-        yield pa.record_batch([batch["key"], pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
-
-
-def _similar(long_lines: DataFrame) -> DataFrame:
-    """Links between similar lines; ``long_lines`` has ``key`` and ``line``."""
-    banded = long_lines.mapInArrow(_bands, "key long, band long")
-    first = F.min("key").over(Window.partitionBy("band"))
-    pairs = banded.select("key", first.alias("first")).filter("key != first").distinct().checkpoint()
-    wanted = pairs.select("key").union(pairs.select("first")).distinct()
-    sets = (
-        long_lines.join(wanted, "key", "left_semi")
-        .groupBy("key")
-        .agg(F.min("line").alias("line"))
-        .mapInArrow(_shingles, "key long, shingles array<long>")
-        .checkpoint()
-    )
-    other = sets.select(F.col("key").alias("first"), F.col("shingles").alias("others"))
-    shared = F.size(F.array_intersect("shingles", "others"))
-    return (
-        pairs.join(sets, "key")
-        .join(other, "first")
-        .filter(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
-        .select("key", "first")
-    )
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,7 +39,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .select(F.col(doc_id).alias("doc_id"), F.posexplode(filled).alias("paragraph", "line"))
         .withColumns({"key": F.xxhash64("line"), "n_words": F.size(F.split(F.trim("line"), r"\s+"))})
     )
-    clusters = components(_similar(lines.filter(F.col("n_words") >= SHINGLE_WORDS).select("key", "line")))
+    long_lines = lines.filter(F.col("n_words") >= SHINGLE_WORDS).select("key", F.col("line").alias("text"))
+    clusters = components(similar_texts(long_lines))
     placed = (
         lines.select("doc_id", "paragraph", "key", "n_words")
         .join(clusters, F.col("key") == F.col("node"), "left")

@@ -228,6 +228,34 @@ def test_recurring_templates_are_dropped_but_copies_stay(spark):
     assert line_dedup.drop_recurring_lines(docs).columns == docs.columns
 
 
+def test_similar_passages_are_found_among_many_that_are_less_so(spark):
+    base = prose(950, 200).split()
+
+    def with_new_words(words, seed):
+        at = set(random.Random(seed).sample(range(4, 196), 3))
+        return [f"new{seed}x{i}" if i in at else w for i, w in enumerate(words)]
+
+    texts = []
+    for i in range(300):
+        texts.append(with_new_words(base, i))
+        if i % 5 == 0:
+            texts.append(with_new_words(texts[-1], 1000 + i))
+    sets = [{tuple(t[i : i + 5]) for i in range(196)} for t in texts]
+    group = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            shared = len(own & sets[j])
+            if group[i] != group[j] and 100 * shared >= 80 * (392 - shared):
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = paragraph_dedup.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    found, want = {}, {}
+    for row in rows:
+        found.setdefault(row.cluster, set()).add(row.doc_id)
+    for i, g in enumerate(group):
+        want.setdefault(g, set()).add(i)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
+
+
 def near_copies(seed, n):
     """Invented copies of one document, each with a few words of its own in most lines."""
     lines = [prose(seed + i, 100).replace("\n", "") for i in range(8)]
