@@ -26,26 +26,41 @@ from pyspark.sql import functions as F
 from clinic_warehouse.session import ensure_checkpoint_dir
 
 
-def assign_keys(df: DataFrame, order_by: list[str], key: str, start: int = 1, partitions: int | None = None) -> DataFrame:
+def assign_keys(
+    df: DataFrame,
+    order_by: list[str],
+    key: str,
+    start: int = 1,
+    partitions: int | None = None,
+    range_by: list[str] | None = None,
+) -> DataFrame:
     """Add ``key`` = start + the number of rows that sort before the row.
 
     ``order_by`` must identify rows uniquely for the keys to be deterministic;
     the result does not depend on how the input is partitioned.
     """
-    return assign_keys_counted(df, order_by, key, start, partitions)[0]
+    return assign_keys_counted(df, order_by, key, start, partitions, range_by)[0]
 
 
 def assign_keys_counted(
-    df: DataFrame, order_by: list[str], key: str, start: int = 1, partitions: int | None = None
+    df: DataFrame,
+    order_by: list[str],
+    key: str,
+    start: int = 1,
+    partitions: int | None = None,
+    range_by: list[str] | None = None,
 ) -> tuple[DataFrame, int]:
     """``assign_keys`` and the number of rows keyed.
 
     Without ``partitions``, adaptive execution merges small neighbouring
     ranges, so a small table ends up in few partitions at any shuffle setting.
+    ``range_by``, the first columns of ``order_by`` or all, leaves long values
+    that only break ties out of the sampled range bounds.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    bounds = range_by or order_by
+    ranged = df.repartitionByRange(partitions, *bounds) if partitions else df.repartitionByRange(*bounds)
     ordered = ranged.sortWithinPartitions(*order_by).checkpoint(eager=False)
     placed = ordered.select(
         "*",
