@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinic_warehouse.llm import (
     decontamination,
     fingerprints,
+    host_rules,
     line_dedup,
     mixing,
     paragraph_dedup,
@@ -115,3 +116,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that recur across them."""
     return line_dedup.drop_recurring_lines(_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep by rules on their text and on the sources they come from."""
+    return host_rules.judge_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
