@@ -11,6 +11,7 @@ from clinic_warehouse.llm import (
     decontamination,
     fingerprints,
     host_rules,
+    lexical_search,
     line_dedup,
     mixing,
     paragraph_dedup,
@@ -123,3 +124,8 @@ def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_rules.judge_documents(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def documents_by_benchmark_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most, and the rarest, words with each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
