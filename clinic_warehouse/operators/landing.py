@@ -83,10 +83,9 @@ def latest_landings(lines: DataFrame) -> DataFrame:
 
 
 def landed_files(latest: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS) -> DataFrame:
-    """One row per file of the latest landings: site, day, header and whether it is accepted."""
+    """One row per file and landing: site, day, header and whether it is accepted."""
     parts = file_parts(F.col("file_name"))
-    files = latest.groupBy("file_name").agg(
-        F.max("landed_at").alias("landed_at"),
+    files = latest.groupBy("file_name", "landed_at").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
         F.count_if(F.col("line_no") >= 2).alias("data_lines"),
     )
@@ -174,6 +173,13 @@ def classify_lines(
     return classify_latest(latest, files, layouts, constants), files
 
 
+def classify_landings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``classify_lines`` for every landing of a file by itself, not only for the latest."""
+    once = lines.dropDuplicates(["file_name", "landed_at", "line_no"])
+    files = landed_files(once)
+    return classify_latest(once, files), files
+
+
 def classify_latest(
     latest: DataFrame,
     files: DataFrame,
@@ -181,8 +187,8 @@ def classify_latest(
     constants: dict[str, dict[str, str]] = SITE_CONSTANTS,
 ) -> DataFrame:
     """The classified data lines, from the ``latest`` landings and the ``landed_files`` of them."""
-    accepted = files.filter("header_ok").select("file_name", "site", "visit_day")
-    data = latest.filter(F.col("line_no") >= 2).join(accepted, "file_name", "inner")
+    accepted = files.filter("header_ok").select("file_name", "landed_at", "site", "visit_day")
+    data = latest.filter(F.col("line_no") >= 2).join(accepted, ["file_name", "landed_at"], "inner")
     return type_fields(bind_fields(data, layouts, constants))
 
 
@@ -251,8 +257,8 @@ def staged_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def parsed_visits(classified: DataFrame) -> DataFrame:
-    """Lines that pass every check, as typed visit rows."""
+def parsed_visits(classified: DataFrame, *more: str) -> DataFrame:
+    """Lines that pass every check, as typed visit rows, with the columns ``more``."""
     return classified.filter(F.col("reason").isNull()).select(
         "file_name",
         F.col("line_no").cast("int"),
@@ -262,6 +268,7 @@ def parsed_visits(classified: DataFrame) -> DataFrame:
         F.col("DoctorId").alias("Doctor"),
         F.col("ProcedureId").alias("Procedure"),
         F.col("ChargeValue").cast("decimal(19,4)").alias("Charge"),
+        *more,
     )
 
 
@@ -286,8 +293,8 @@ def rejected_lines(classified: DataFrame, files: DataFrame) -> DataFrame:
 BATCH_BROADCAST_ROWS = 1_000_000
 
 
-def _values_match(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}") == F.col(f"{b}.{c}") for c in VISIT_VALUES])
+def _values_match(a: str, b: str, values: list[str]) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}") == F.col(f"{b}.{c}") for c in values])
 
 
 def new_visits(
@@ -295,8 +302,9 @@ def new_visits(
     target: DataFrame,
     prune: bool = True,
     broadcast_rows: int = BATCH_BROADCAST_ROWS,
+    values: list[str] = VISIT_VALUES,
 ) -> DataFrame:
-    """Source rows equal to no target row on all six values (plain equality).
+    """Source rows equal to no target row on all ``values`` (plain equality).
 
     A target row with a NULL in any value matches nothing, and duplicates in
     the source are all kept.
@@ -309,7 +317,7 @@ def new_visits(
     the few matching target rows meet the source in the final anti join.
     A larger load falls back to a shuffled anti join.
     """
-    t = target.select(*VISIT_VALUES)
+    t = target.select(*values)
     profile = source.agg(
         F.min("Date").cast("string").alias("lo"), F.max("Date").cast("string").alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
@@ -320,9 +328,9 @@ def new_visits(
         lo, hi = (F.lit(profile[end]).cast("timestamp_ntz") for end in ("lo", "hi"))
         t = t.filter(F.col("Date").between(lo, hi))
     if profile["n"] <= broadcast_rows:
-        keys = source.select(*VISIT_VALUES).dropDuplicates()
-        t = t.alias("t").join(F.broadcast(keys).alias("k"), _values_match("t", "k"), "left_semi")
-    return source.alias("s").join(t.alias("t"), _values_match("s", "t"), "left_anti")
+        keys = source.select(*values).dropDuplicates()
+        t = t.alias("t").join(F.broadcast(keys).alias("k"), _values_match("t", "k", values), "left_semi")
+    return source.alias("s").join(t.alias("t"), _values_match("s", "t", values), "left_anti")
 
 
 def merge_visits(target: DataFrame, source: DataFrame, prune: bool = True) -> tuple[DataFrame, DataFrame]:
