@@ -1,68 +1,59 @@
-"""The visit fact kept by month, so that a daily load touches only some months.
-
-Each month lies in a folder of its own. A write makes new folders for the
-months it replaces and then publishes the list of all months' folders. Readers
-take the newest list, so a write that was stopped changes nothing for them.
-"""
+"""The visit fact kept by month, so that a daily load touches only some months."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinic_warehouse.operators import audits, facts
 from clinic_warehouse.plans import ingest
 from clinic_warehouse.plans.warehouse import WarehouseBuild
+from clinic_warehouse.schemas import VISIT_VALUES
+from clinic_warehouse.sources.monthly import MonthlyTable, month_of
 from clinic_warehouse.sources.store import TableStore
 
 FACT_SCHEMA = (
     "VisitKey bigint, DateKey int, ClinicKey bigint, PatientKey bigint, DoctorKey bigint, ProcedureKey bigint, "
     "ProcedureVisitCharge decimal(19,4), month int"
 )
-# Stands in the published list beside the months: the last batch of visits that the fact holds.
-_THROUGH = "through"
-
-
-def month_of(date: str) -> Column:
-    """``year * 100 + month`` of a date."""
-    return (F.year(date) * 100 + F.month(date)).cast("int")
+# Marks the last batch of visits that the fact holds.
+THROUGH = "through"
 
 
 def _fact(matched: DataFrame) -> DataFrame:
     return facts.fact_visits(matched).withColumn("month", F.floor(F.col("DateKey") / 100).cast("int"))
 
 
-class MonthlyVisitFact:
+class MonthlyVisitFact(MonthlyTable):
     """The visit fact in ``store``, by month."""
 
     def __init__(self, store: TableStore):
-        self.store = store
+        super().__init__(store, FACT_SCHEMA)
 
-    def exists(self) -> bool:
-        return bool(self.store.published_loads())
+    def load(
+        self, build: WarehouseBuild, months: Collection[int] | None = None, appended: TableStore | None = None
+    ) -> DataFrame:
+        """Load ``months`` (all, if not given) from the visits table; return the whole fact.
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The whole fact, or only the folders of ``months``."""
-        published = self.store.published_tables()
-        paths = [p for m, p in published.items() if m != _THROUGH and (months is None or int(m) in months)]
-        spark = self.store.spark
-        return spark.read.schema(FACT_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FACT_SCHEMA)
-
-    def replace(self, rows: DataFrame, months: Collection[int] | None = None, through: str | None = None) -> None:
-        """Replace ``months`` (all, if not given) by ``rows``; a month without rows is emptied."""
-        published = self.store.published_tables()
-        kept = {m: p for m, p in published.items() if m == _THROUGH or (months is not None and int(m) not in months)}
-        written = self.store.write_parts(rows, "months", F.col("month"))
-        self.store.publish(kept | written | ({_THROUGH: through} if through else {}))
-
-    def load(self, build: WarehouseBuild, months: Collection[int] | None = None) -> DataFrame:
-        """Load ``months`` (all, if not given) from the visits table; return the whole fact."""
+        ``appended`` holds the append batches of the visit load. A full load
+        takes them all and notes the last one; a load of some months takes only
+        those that the other months hold, so that ``add_appended`` can go on
+        from there.
+        """
         visits = build.sources["visits"]
+        marks = {}
+        if appended is not None:
+            batches = appended.batches(ingest.APPENDED)
+            through = (batches or [""])[-1] if months is None else self.marks().get(THROUGH, "")
+            rows = appended.read_appended(ingest.APPENDED, ingest.APPENDED_SCHEMA, until=through)
+            if rows is not None:
+                visits = visits.select("ID", *VISIT_VALUES).unionByName(rows.select("ID", *VISIT_VALUES))
+            marks = {THROUGH: through}
         if months is not None:
             visits = visits.filter(month_of("Date").isin(list(months)))
-        self.replace(_fact(build.matched_visits(visits)), months)
+        self.replace(_fact(build.matched_visits(visits)), months, **marks)
         return self.read()
 
     def add_appended(self, build: WarehouseBuild, visits: TableStore) -> DataFrame:
@@ -73,7 +64,7 @@ class MonthlyVisitFact:
         load and fact is made up for, and no visit is added twice. The keys of
         the months that change are checked before they are published.
         """
-        through = self.store.published_tables().get(_THROUGH, "")
+        through = self.marks().get(THROUGH, "")
         appended = visits.read_appended(ingest.APPENDED, ingest.APPENDED_SCHEMA, after=through)
         if appended is None:
             appended = build.spark.createDataFrame([], ingest.APPENDED_SCHEMA)
@@ -94,7 +85,7 @@ class MonthlyVisitFact:
             repeated = audits.audit_primary_keys({"FactVisits": (after, ["VisitKey"])}).first()["repeated_keys"]
             if repeated:
                 raise ValueError(f"{repeated} visits would be in the fact twice")
-            self.replace(after, touched, through=visits.batches(ingest.APPENDED)[-1])
+            self.replace(after, touched, **{THROUGH: visits.batches(ingest.APPENDED)[-1]})
         counts = before.groupBy("month").agg(F.count(F.lit(1)).alias("rows_before"))
         return months.join(counts, "month", "left").select(
             "month",

@@ -189,12 +189,14 @@ class TableStore:
             if d.startswith("batch") and self.files.committed(f"{base}/{d}")
         ]
 
-    def read_appended(self, table: str, schema=None, after: str = "") -> DataFrame | None:
-        """The rows of all committed batches of ``table``, or of those behind the path ``after``.
+    def read_appended(
+        self, table: str, schema=None, after: str = "", until: str | None = None
+    ) -> DataFrame | None:
+        """The rows of all committed batches of ``table``, or of those behind the path ``after`` up to ``until``.
 
         Batches whose files are split may hold none at all; they need a ``schema``.
         """
-        paths = [p for p in self.batches(table) if p > after]
+        paths = [p for p in self.batches(table) if p > after and (until is None or p <= until)]
         if not paths:
             return None
         reader = self.spark.read.option("recursiveFileLookup", True)
