@@ -21,38 +21,37 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def reference_violations(child: DataFrame, column: str, parent: DataFrame, parent_column) -> DataFrame:
-    """NULL rows, orphan rows and orphan values of one reference, as one row.
+def reference_violations(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """NULL rows, orphan rows and orphan values of every referencing column of ``child``, in one scan of it.
 
-    ``parent_column`` is a column name or an expression over ``parent``.
+    ``parents`` maps each column to a one-column frame of the keys that it may
+    hold. Equal values are counted before the shuffle, so a value in very many
+    rows costs one row a task.
     """
-    values = child.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = parent.select(
-        (F.col(parent_column) if isinstance(parent_column, str) else parent_column).alias("_key")
+    names = list(parents)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for c in names]
+    counts = child.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A row without any count, so that a column of an empty table is listed too.
+    listed = child.sparkSession.createDataFrame([(c, None, 0) for c in names], "column_name string, value bigint, n bigint")
+    keys = _union(
+        [keys.select(F.lit(c).alias("column_name"), F.col(keys.columns[0]).cast("long").alias("value")) for c, keys in parents.items()]
     ).distinct()
-    looked_up = values.join(keys, F.col("_value") == F.col("_key"), "left")
-    orphan = F.col("_value").isNotNull() & F.col("_key").isNull()
-    return looked_up.agg(
-        F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_rows"))), F.lit(0))
-        .cast("long")
-        .alias("null_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
-        F.count_if(orphan).cast("long").alias("orphan_values"),
+    found = counts.unionByName(listed).join(keys.withColumn("known", F.lit(True)), ["column_name", "value"], "left")
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+    return found.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"),
     )
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """The nine fact-to-dimension keys: fact rows whose non-NULL key is absent."""
     parts = []
-    for fact, column, dim, dim_key in FOREIGN_KEYS:
-        r = reference_violations(tables[fact], column, tables[dim], dim_key)
-        parts.append(
-            r.select(
-                F.lit(fact).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("orphan_rows").alias("violations"),
-            )
-        )
+    for fact in dict.fromkeys(fact for fact, *_ in FOREIGN_KEYS):
+        parents = {column: tables[dim].select(key) for f, column, dim, key in FOREIGN_KEYS if f == fact}
+        checked = reference_violations(tables[fact], parents)
+        parts.append(checked.select(F.lit(fact).alias("table_name"), "column_name", F.col("orphan_rows").alias("violations")))
     return _union(parts)
 
 
@@ -164,25 +163,27 @@ def audit_conformance(tables: dict[str, DataFrame], default=MISSING) -> DataFram
 
 def audit_operational_references(src) -> DataFrame:
     """Orphan references between the operational tables, one row per reference."""
-    clinics, patients = src["clinics"], src["patients"]
-    doctors, procedures, shifts = src["doctors"], src["procedures"], src["shifts"]
-    refs = [
-        ("visits", "Clinic", clinics, F.col("ClinicID") * 100),
-        ("visits", "Patient", patients, "ID"),
-        ("visits", "Doctor", doctors, "DoctorID"),
-        ("visits", "Procedure", procedures, "ID"),
-        ("doctor_shifts", "ClinicID", clinics, "ClinicID"),
-        ("doctor_shifts", "ShiftID", shifts, "ShiftID"),
-        ("doctor_shifts", "DoctorID", doctors, "DoctorID"),
-        ("patient_snapshots", "ID", patients, "ID"),
-    ]
-    parts = [
-        reference_violations(src[table], column, parent, key).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"
-        )
-        for table, column, parent, key in refs
-    ]
-    return _union(parts)
+    doctors = src["doctors"].select("DoctorID")
+    references = {
+        "visits": {
+            "Clinic": src["clinics"].select(F.col("ClinicID") * 100),
+            "Patient": src["patients"].select("ID"),
+            "Doctor": doctors,
+            "Procedure": src["procedures"].select("ID"),
+        },
+        "doctor_shifts": {
+            "ClinicID": src["clinics"].select("ClinicID"),
+            "ShiftID": src["shifts"].select("ShiftID"),
+            "DoctorID": doctors,
+        },
+        "patient_snapshots": {"ID": src["patients"].select("ID")},
+    }
+    return _union(
+        [
+            reference_violations(src[table], parents).select(F.lit(table).alias("table_name"), "*")
+            for table, parents in references.items()
+        ]
+    )
 
 
 def audit_patient_history(history: DataFrame) -> DataFrame:
