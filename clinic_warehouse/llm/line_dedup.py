@@ -27,13 +27,15 @@ from xxhash import xxh64_intdigest
 
 from clinic_warehouse.llm.banded_join import similar_texts
 from clinic_warehouse.llm.components import components
-from clinic_warehouse.session import ensure_checkpoint_dir
+from clinic_warehouse.session import ensure_checkpoint_dir, new_run_root
 
 LEADING = 3
 # Fixed words that a template needs if other words are left open.
 FIXED_WORDS = 8
 # Groups of similar documents that make a template recurrent.
 GROUPS = 10
+# Rows up to which a join sends templates, or texts with recurring lines, to every executor.
+BROADCAST_ROWS = 1_000_000
 _DIGITS = re.compile(rb"[0-9]+")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
@@ -74,18 +76,29 @@ def _text_id(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.char_length(text).alias("n_chars"))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table of its own, which takes less room than a checkpoint and is read by column."""
+    path = new_run_root(df.sparkSession, "recurring_lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if its counted rows allow it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Texts with recurring lines: ``text_id`` and ``dropped``, those lines' numbers from 0."""
-
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = (
-        docs.select(_text_id(F.col(text)).alias("text_id"), F.col(text).alias("text"))
-        .mapInArrow(_template_rows, "text_id struct<hash: long, n_chars: int>, line int, template long")
-        .checkpoint()
+    lines = _written(
+        docs.select(_text_id(F.col(text)).alias("text_id"), F.col(text).alias("text")).mapInArrow(
+            _template_rows, "text_id struct<hash: long, n_chars: int>, line int, template long"
+        )
     )
     # Only templates of that many texts can be in that many groups.
     common = lines.groupBy("template").agg(F.count_distinct("text_id").alias("texts")).filter(F.col("texts") >= GROUPS)
-    held = lines.join(common, "template", "left_semi").checkpoint()
+    held = _written(lines.join(_small(_written(common.select("template"))), "template", "left_semi"))
     similar = components(similar_texts(docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))))
     group = F.coalesce("component", "text_id.hash")
     recurring = (
@@ -95,8 +108,10 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .groupBy("template")
         .agg(F.count_distinct(group).alias("groups"))
         .filter(F.col("groups") >= GROUPS)
+        .select("template")
     )
-    return held.join(recurring, "template", "left_semi").groupBy("text_id").agg(F.collect_set("line").alias("dropped"))
+    dropped = held.join(_small(_written(recurring)), "template", "left_semi")
+    return _written(dropped.groupBy("text_id").agg(F.collect_set("line").alias("dropped")))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -113,4 +128,4 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = F.filter(F.split(own, "\n"), lambda line, i: ~F.array_contains("_recurring.dropped", i))
     shorter = F.when(F.col("_recurring").isNull(), own).otherwise(F.array_join(kept, "\n"))
     columns = [shorter.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns]
-    return keyed.join(found, same, "left").select(columns)
+    return keyed.join(_small(found), same, "left").select(columns)

@@ -46,7 +46,7 @@ def patterns(line):
                 yield side, len(fields), tuple(fields[i] for i in kept)
 
 
-def test_dropped_lines_equal_a_recount(spark):
+def test_dropped_lines_equal_a_recount(spark, monkeypatch):
     rng = random.Random(3)
     vocabulary = ["ab", "cd", "7", "x9"]
     long = words(1, 14).split()
@@ -63,4 +63,6 @@ def test_dropped_lines_equal_a_recount(spark):
             for pattern in patterns(line):
                 holders[pattern].add(i)
     want = ["\n".join(line for line in text.split("\n") if all(len(holders[p]) < 10 for p in patterns(line))) for text in texts]
-    assert cleaned(spark, texts) == want != texts
+    for limit in (line_dedup.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", limit)
+        assert cleaned(spark, texts) == want != texts
