@@ -13,16 +13,22 @@ functions skip NULL arguments and would otherwise confuse NULL positions.
 A restore first verifies every table of the snapshot against the manifest,
 and only then copies the tables to the new location; on any mismatch it
 writes nothing and reports which tables differ.
+
+Two snapshots are compared from the top down. Tables with equal fingerprints
+are equal. Of the others, the pass that verifies them also gives fingerprints
+of ranges of ids, and only rows of ranges that differ are compared.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clinic_warehouse.session import ensure_checkpoint_dir
 from clinic_warehouse.sources.store import Files, new_stamp
 
 MANIFEST = "_manifest"
@@ -130,3 +136,68 @@ def restore_tables(spark: SparkSession, snapshot: str, target: str) -> DataFrame
     if not all(r[3] for r in rows):
         files.delete_own(target)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+# Ids in a range that is fingerprinted by itself: 2 to this power.
+RANGE_BITS = 14
+DIFFERENCES_SCHEMA = "table_name string, id bigint, change string, changed_columns array<string>"
+
+
+def _range_fingerprints(spark: SparkSession, snapshot: str, entry) -> DataFrame:
+    """Fingerprints by range of ids of one snapshot table, checked against the manifest ``entry``."""
+    rows = spark.read.parquet(f"{snapshot}/{entry.table_name}")
+    ids = F.shiftright(F.col(rows.columns[0]).cast("long"), RANGE_BITS).alias("ids")
+    ranges = rows.groupBy(ids).agg(*fingerprint_columns(rows)).checkpoint()
+    total = ranges.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "h1", "h2")]).first()
+    if (total["rows"], content_hash(total["h1"], total["h2"])) != (entry.row_count, entry.content_hash):
+        raise ValueError(f"{entry.table_name} in {snapshot} does not match the manifest")
+    return ranges
+
+
+def _changed_rows(old: DataFrame, new: DataFrame, ranges: DataFrame, table: str) -> DataFrame:
+    """Rows that differ within ``ranges`` of ids."""
+    key, columns = old.columns[0], old.columns
+    # The outermost ids let the scan skip files and row groups without changes.
+    ends = ranges.agg(F.min("ids"), F.max("ids")).first()
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        if ends[0] is not None:
+            rows = rows.filter(F.col(key).between(ends[0] << RANGE_BITS, ((ends[1] + 1) << RANGE_BITS) - 1))
+        in_range = rows.withColumn("_ids", F.shiftright(F.col(key).cast("long"), RANGE_BITS))
+        return in_range.join(ranges, F.col("_ids") == F.col("ids"), "left_semi").select(
+            F.col(key).cast("long").alias("id"), F.struct(*[F.col(c) for c in columns]).alias(name)
+        )
+
+    both = side(old, "old").join(side(new, "new"), "id", "full")
+    gone, come = F.col("new").isNull(), F.col("old").isNull()
+    differs = [F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in columns]
+    changed = F.when(gone | come, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    return both.select(
+        F.lit(table).alias("table_name"),
+        "id",
+        F.when(gone, "removed").when(come, "added").otherwise("changed").alias("change"),
+        changed.alias("changed_columns"),
+    ).filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+def compare_snapshots(spark: SparkSession, older: str, newer: str) -> DataFrame:
+    """Rows added, removed or changed between two snapshots, by table and id (the first column, unique).
+
+    Both snapshots are verified first. Values are compared exactly; NULL equals
+    only NULL. Where rows lie within a snapshot does not matter.
+    """
+    ensure_checkpoint_dir(spark)
+    entries = [{entry.table_name: entry for entry in read_manifest(spark, snapshot)} for snapshot in (older, newer)]
+    if entries[0].keys() != entries[1].keys():
+        raise ValueError("the snapshots do not hold the same tables")
+
+    def compare(table: str) -> DataFrame | None:
+        before, after = (_range_fingerprints(spark, s, e[table]) for s, e in zip((older, newer), entries))
+        if entries[0][table][1:] == entries[1][table][1:]:
+            return None
+        # A range that is equal in both stands there twice; the others are left.
+        ranges = before.unionByName(after).groupBy(*before.columns).count().filter("count = 1").select("ids").distinct().checkpoint()
+        return _changed_rows(*[spark.read.parquet(f"{s}/{table}") for s in (older, newer)], ranges, table)
+
+    found = _parallel([lambda t=table: compare(t) for table in sorted(entries[0])])
+    return reduce(DataFrame.unionByName, filter(None, found), spark.createDataFrame([], DIFFERENCES_SCHEMA))
