@@ -108,6 +108,28 @@ def landed_files(latest: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS) -> D
     )
 
 
+def reordered_files(latest: DataFrame, files: DataFrame, layouts: dict[str, str] = SITE_LAYOUTS) -> DataFrame:
+    """Lines of rejected files whose header names just the site's fields in another order, put in the site's order.
+
+    ``files`` are the ``landed_files`` of ``latest``. A line with another number of fields stays as it is.
+    """
+    headers = F.create_map(*[x for site, header in layouts.items() for x in (F.lit(site), F.lit(header))])
+    names = F.split(strip_line_end(strip_bom(F.col("header_line"))), ",", -1)
+    rejected = files.filter("NOT header_ok AND visit_day IS NOT NULL").select(
+        "file_name", "landed_at", names.alias("names"), F.element_at(headers, F.col("site")).alias("header")
+    )
+    wanted = F.split("header", ",", -1)
+    renamed = rejected.filter(F.array_sort("names") == F.array_sort(wanted))
+    fields = F.split(strip_line_end(F.col("line")), ",", -1)
+    in_order = F.transform(wanted, lambda name: F.get(fields, F.array_position("names", name).cast("int") - 1))
+    line = (
+        F.when(F.col("line_no") == 1, F.col("header"))
+        .when(F.size(fields) == F.size("names"), F.array_join(in_order, ","))
+        .otherwise(F.col("line"))
+    )
+    return latest.join(renamed, ["file_name", "landed_at"]).withColumn("line", line).select(latest.columns)
+
+
 def bind_fields(
     lines: DataFrame,
     layouts: dict[str, str] = SITE_LAYOUTS,

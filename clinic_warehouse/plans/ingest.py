@@ -118,6 +118,27 @@ def ingest_visit_files(
     return append_new_visits(spark, run.parsed(), base, store)
 
 
+def replay_rejected_files(
+    spark: SparkSession,
+    base: DataFrame,
+    store: TableStore,
+    layouts: dict[str, str] = landing.SITE_LAYOUTS,
+    constants: dict[str, dict[str, str]] = landing.SITE_CONSTANTS,
+) -> DataFrame:
+    """Load the files that the last run rejected only for the order of their fields; return the appended rows.
+
+    Their fields are bound by the names in their own header. Lines that are
+    still invalid go to the quarantine below ``replayed``, as they were written.
+    """
+    latest, files = store.read_latest(LATEST), store.read_latest(CLASSIFIED + "_files")
+    replayed = TableStore(spark, f"{store.root}/replayed")
+    run = classify_landing(spark, landing.reordered_files(latest, files, layouts), replayed, layouts, constants)
+    as_written = latest.select("file_name", "line_no", "line")
+    rejected = run.rejected().drop("line").join(as_written, ["file_name", "line_no"])
+    replayed.write_version(rejected, QUARANTINE)
+    return append_new_visits(spark, run.parsed(), base, store)
+
+
 def load_visit_folder(
     spark: SparkSession,
     folder: str,

@@ -9,16 +9,17 @@ them into a fresh run folder under the session's work root (see
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_warehouse import functions
-from clinic_warehouse.operators import approx, audits, dimensions, facts, history, landing, reports
+from clinic_warehouse.operators import approx, audits, dimensions, facts, history, landing, reports, research
 from clinic_warehouse.plans import history as history_load
-from clinic_warehouse.plans import ingest, jobs
+from clinic_warehouse.plans import ingest, jobs, published
 from clinic_warehouse.plans.monthly_fact import MonthlyVisitFact
-from clinic_warehouse.plans.warehouse import WarehouseBuild, published_load, table_counts
+from clinic_warehouse.plans.warehouse import WarehouseBuild, table_counts
 from clinic_warehouse.session import configure, new_run_root
 from clinic_warehouse.sources import operational, snapshots
 from clinic_warehouse.sources.operational import OperationalTables
@@ -312,6 +313,13 @@ def ingest_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_visit_files(spark, src["visit_lines"], src["visits"], _store(spark, "ingest_visit_files"))
 
 
+def replay_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files whose header names the site's fields in another order, after all others; returns the appended rows."""
+    src, store = _sources(spark, data_dir), _store(spark, "replay_rejected_files")
+    ingest.ingest_visit_files(spark, src["visit_lines"], src["visits"], store)
+    return ingest.replay_rejected_files(spark, src["visits"], store)
+
+
 def merge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits table after an insert-only merge of the typed landed rows."""
     src, _, run = _landing(spark, data_dir, "merge_visits")
@@ -380,17 +388,26 @@ def patient_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.patient_retention_by_cohort(_visit_rows(warehouse_build(spark, data_dir, "patient_retention")))
 
 
+def _published(spark: SparkSession, data_dir: str, name: str) -> published.PublishedWarehouse:
+    """The newest published load, after a first one if there is none."""
+    build = warehouse_build(spark, data_dir, name)
+    if not build.store.published_loads():
+        build.run()
+    return published.PublishedWarehouse(build.store)
+
+
 def published_clinic_scorecard(
     spark: SparkSession, data_dir: str, from_month: int | None = None, to_month: int | None = None
 ) -> DataFrame:
     """Visits, patients, revenue and staffed hours per clinic and period, read from a published load."""
-    build = warehouse_build(spark, data_dir, "published_clinic_scorecard")
-    if not build.store.published_loads():
-        build.run()
-    tables = published_load(build.store)
-    return reports.clinic_scorecard(
-        tables["FactVisits"], tables["FactDoctorShifts"], tables["DimClinics"], from_month, to_month
-    )
+    load = _published(spark, data_dir, "published_clinic_scorecard")
+    visits, shifts = (load.table(name, from_month, to_month) for name in ("FactVisits", "FactDoctorShifts"))
+    return reports.clinic_scorecard(visits, shifts, load.table("DimClinics"), from_month, to_month)
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the standing reports from a published load; returns their row counts and totals."""
+    return published.publish_reports(_published(spark, data_dir, "publish_reports"))
 
 
 def charge_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,6 +416,14 @@ def charge_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.charge_vs_list_price(src["visits"], src["procedures"])
 
 
+def research_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Visits without direct identifiers; patients get the same pseudonyms only under the same ``secret``."""
+    build = warehouse_build(spark, data_dir, "research_warehouse")
+    rows = research.extract(_visit_rows(build), build.table("DimPatients"), secret or secrets.token_hex(32))
+    store = _store(spark, "research_extract")
+    return store.read(store.write_version(rows, "visits")[0])
+
+
 def revenue_by_patient_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue by the city of the patient version valid on each visit day."""
     return reports.revenue_by_patient_city(_visit_rows(history_build(spark, data_dir, "revenue_by_patient_city", "as_of")))

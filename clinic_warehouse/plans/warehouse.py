@@ -82,6 +82,8 @@ class WarehouseBuild:
         self.patient_history = patient_history
         self.patient_match = patient_match or ("latest" if patient_history is not None else "dim")
         self.limit = limit
+        # Facts that are published are split by month, so that reports open only the months they need.
+        self.by_month = False
         self.broadcast_rows = broadcast_rows
         self.paths: dict[str, str] = {}
         self.rows: dict[str, int] = {}
@@ -185,15 +187,15 @@ class WarehouseBuild:
         observed = matched.observe(
             obs, *[F.count_if(F.col("drop_reason") == r).alias(r) for r in reasons]
         )
-        # In date order within each file, so that a report on some months skips the rest of it.
-        fact = to_fact(observed).sortWithinPartitions(facts.DATE_KEYS[name])
-        path, rows = self.store.write_version(fact, name)
+        fact = to_fact(observed)
+        month = F.floor(F.col(facts.DATE_KEYS[name]) / 100).cast("int") if self.by_month else None
+        path, rows = self.store.write_version(fact, name, by=month)
         dropped = {r: int(obs.get[r]) for r in reasons}
         if name == "FactVisits" and self.limit is not None and rows > self.limit:
             # Cap from the written fact: its row count is known, and ranking
             # reads the written table instead of recomputing the joins.
             capped = facts.top_visits(self.store.read(path), self.limit, rows)
-            path, rows = self.store.write_version(capped, name)
+            path, rows = self.store.write_version(capped, name, by=month)
         with self._lock:
             self.paths[name], self.rows[name] = path, rows
         self._record(Step("fill", name, 1, rows, sum(dropped.values()), dropped_by_reason=dropped))
@@ -270,6 +272,7 @@ class WarehouseBuild:
     def run(self) -> "WarehouseBuild":
         """The full load: flush, six dimensions, two facts, audits, publish."""
         self._record(Step("flush", "warehouse", 1, detail="new table versions"))
+        self.by_month = True
         self.prepare(DIMENSIONS)
         self.prepare(FACTS)
         self.audit()
@@ -280,11 +283,6 @@ class WarehouseBuild:
         return report_frame(self.spark, self.steps)
 
 
-def published_load(store: TableStore) -> dict[str, DataFrame]:
-    """The tables of the newest published load by name; none if nothing is published."""
-    return {name: store.read(path) for name, path in store.published_tables().items()}
-
-
 def report_frame(spark: SparkSession, steps: list[Step]) -> DataFrame:
     """One row per step: status +1 or -1, rows written and dropped."""
     rows = [

@@ -89,11 +89,17 @@ class TableStore:
         return f"{self.root}/{table}"
 
     # Full versions -----------------------------------------------------
-    def write_version(self, df: DataFrame, table: str, tag: str | None = None) -> tuple[str, int]:
-        """Write ``df`` as a new version of ``table``; return its path and row count."""
+    def write_version(
+        self, df: DataFrame, table: str, tag: str | None = None, by: Column | None = None
+    ) -> tuple[str, int]:
+        """Write ``df`` as a new version of ``table``, its files split by ``by`` if given; return its path and row count."""
         name = f"v{new_stamp()}" + (f"_{tag}" if tag else "")
         path = f"{self.table_path(table)}/{name}"
-        return path, self._write(df, path)
+        rows = self._write(df, path, by)
+        if by is not None and not rows:
+            # Without rows a split table has no files, and so no columns.
+            return self.write_version(df, table, tag)
+        return path, rows
 
     @staticmethod
     def _write(df: DataFrame, path: str, by: Column | None = None) -> int:
@@ -141,8 +147,16 @@ class TableStore:
         v = self.versions(table)
         return v[-1] if v else None
 
-    def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def read(self, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
+        """The table version in ``path``; of one whose files are split, only the parts from ``first`` to ``last``."""
+        df = self.spark.read.parquet(path)
+        if PART not in df.columns:
+            return df
+        if first is not None:
+            df = df.filter(F.col(PART) >= first)
+        if last is not None:
+            df = df.filter(F.col(PART) <= last)
+        return df.drop(PART)
 
     def read_latest(self, table: str) -> DataFrame | None:
         path = self.latest_version(table)
