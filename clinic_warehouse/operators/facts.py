@@ -24,6 +24,8 @@ from clinic_warehouse.functions import date_key, hours_worked
 from clinic_warehouse.operators.keys import assign_keys
 
 BROADCAST_ROWS = 1_000_000
+# Share of the rows on either side of a quantile within which a sketch mostly finds it.
+SKETCH_MARGIN = 0.02
 
 
 @dataclass
@@ -230,14 +232,25 @@ def fact_doctor_shifts(matched: DataFrame) -> DataFrame:
 def top_visits(fact: DataFrame, n: int, rows: int | None = None) -> DataFrame:
     """The ``n`` fact rows with the lowest (VisitKey, PatientKey).
 
-    When the fact holds at most ``n`` rows it is returned whole with no sort.
-    Otherwise each row is ranked with the distributed dense numbering of
-    ``assign_keys`` and rows ranked above ``n`` are dropped, so even a cap of
-    ten million never funnels the rows through one task.
+    When the fact holds at most ``n`` rows it is returned whole. Otherwise a
+    quantile sketch tells about where the ``n``-th key lies. Rows below that
+    neighbourhood are in, rows above it are out, and only those inside it are
+    ranked, so a cap of any size sorts a small part of the fact.
     """
     total = fact.count() if rows is None else rows
     if total <= n:
         return fact
-    ranked = assign_keys(fact, ["VisitKey", "PatientKey"], "_rank")
-    return ranked.filter(F.col("_rank") <= n).drop("_rank")
-
+    key = F.col("VisitKey")
+    sketch = fact.agg(F.kll_sketch_agg_bigint(key).alias("sketch"), F.min(key).alias("lowest"), F.max(key).alias("highest"))
+    margin = SKETCH_MARGIN
+    while True:
+        ends = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(min(1.0, max(0.0, n / total + m)))) for m in (-margin, margin)]
+        low, high, lowest, highest = sketch.select(*ends, "lowest", "highest").first()
+        if margin >= 1:
+            low, high = lowest, highest
+        below, reached = fact.agg(F.count_if(key < low), F.count_if(key <= high)).first()
+        if below <= n <= reached:
+            break
+        margin *= 4
+    near = assign_keys(fact.filter(key.between(low, high)), ["VisitKey", "PatientKey"], "_rank")
+    return fact.filter(key < low).unionByName(near.filter(F.col("_rank") <= n - below).drop("_rank"))

@@ -39,6 +39,8 @@ from clinic_warehouse.operators.keys import assign_keys, assign_keys_counted
 from clinic_warehouse.session import ensure_checkpoint_dir
 from clinic_warehouse.schemas import CONTRACTS
 
+# Texts that differ only in case and trailing spaces are equal, as on many database servers.
+IGNORE_CASE_AND_SPACES = "UTF8_LCASE_RTRIM"
 SNAPSHOT_COLUMNS = ["SnapshotDate", "ID", "FName", "LName", "City", "State", "ZipCode"]
 
 
@@ -90,10 +92,14 @@ def _cleansed(rows: DataFrame) -> DataFrame:
     return patient_attributes(rows, keep=("SnapshotDate",)).withColumn("_skip", F.lit(False))
 
 
-def _same(a: str, b: str):
-    return reduce(
-        lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in PATIENT_TRACKED]
-    )
+def _same(a: str, b: str, collation: str | None = None):
+    """Whether the tracked values are equal; texts by the rules of ``collation``, if given."""
+    texts = {f.name for f in history_schema() if f.dataType.typeName() == "string"} if collation else set()
+
+    def value(side: str, c: str):
+        return F.collate(F.col(f"{side}.{c}"), collation) if c in texts else F.col(f"{side}.{c}")
+
+    return reduce(lambda x, y: x & y, [value(a, c).eqNullSafe(value(b, c)) for c in PATIENT_TRACKED])
 
 
 def scd2_step(
@@ -101,6 +107,7 @@ def scd2_step(
     snapshot: DataFrame,
     as_of: dt.date,
     next_key: int,
+    collation: str | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Apply one day's snapshot to the current versions only.
 
@@ -108,7 +115,9 @@ def scd2_step(
     the number of versions opened). Closed versions never change again, so a
     history store can append them and rewrite only the current versions.
     ``snapshot`` holds PatientID, the tracked values and ``_skip``, one row per
-    patient (as made by ``accepted_snapshot_rows`` for that day).
+    patient (as made by ``accepted_snapshot_rows`` for that day). Texts are
+    compared exactly, or by ``collation``: under ``IGNORE_CASE_AND_SPACES``, a
+    change of case or trailing spaces alone opens no version.
     """
     d = F.lit(as_of).cast("date")
     src = snapshot.select("PatientID", *PATIENT_TRACKED, "_skip")
@@ -116,7 +125,7 @@ def scd2_step(
     has_c = F.col("c.PatientKey").isNotNull()
     has_s = F.col("s._skip").isNotNull()
     skip = F.coalesce(F.col("s._skip"), F.lit(False))
-    same = _same("c", "s")
+    same = _same("c", "s", collation)
     close = has_c & (~has_s | (~skip & ~same))
     opens = has_s & ~skip & (~has_c | ~same)
     kept_cols = [F.col(f"c.{c}").alias(c) for c in PATIENT_COLUMNS]

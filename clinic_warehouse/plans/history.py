@@ -72,10 +72,12 @@ def load_patient_history(
     store: TableStore,
     table: str = HISTORY_TABLE,
     until: dt.date | None = None,
+    collation: str | None = None,
 ) -> Dim:
     """Bring the history in ``store`` up to date with ``snapshots``.
 
-    ``until`` stops after the last snapshot on or before that day.
+    ``until`` stops after the last snapshot on or before that day. Texts are
+    compared exactly, or by the rules of ``collation``.
     """
     table = _in_force(store, table)
     store.write_version(H.snapshot_rejects(snapshots), f"{table}_rejects")
@@ -102,7 +104,7 @@ def load_patient_history(
         if next_key is None:
             next_key = (read_history(spark, store, table).agg(F.max("PatientKey")).first()[0] or 0) + 1
         snap = accepted.filter(F.col("SnapshotDate") == F.lit(day))
-        nxt, closed, opened = H.scd2_step(current, snap, day, next_key)
+        nxt, closed, opened = H.scd2_step(current, snap, day, next_key, collation)
         store.append(closed, f"{table}_closed", batch=f"through{day:%Y%m%d}")
         path, _ = store.write_version(nxt, f"{table}_current", tag=f"through{day:%Y%m%d}")
         current = store.read(path)
