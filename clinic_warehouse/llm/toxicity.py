@@ -57,17 +57,22 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
     runs: list[tuple[int, int, float, float]] = []
+    # For each run, the nearest one before it whose start has a lower sum. Following
+    # these instead of trying every earlier run keeps the scan linear.
+    lower: list[int] = []
     for i in np.flatnonzero(scores > 0):
         start, end, left, right = int(i), int(i) + 1, total[i], total[i + 1]
+        j = len(runs) - 1
         while True:
-            j = len(runs) - 1
             while j >= 0 and runs[j][2] >= left:
-                j -= 1
+                j = lower[j]
             if j < 0 or runs[j][3] >= right:
                 break
-            start, left = runs[j][0], runs[j][2]
-            del runs[j:]
+            start, left, before = runs[j][0], runs[j][2], lower[j]
+            del runs[j:], lower[j:]
+            j = before
         runs.append((start, end, left, right))
+        lower.append(j)
     return [(start, end, float(right - left)) for start, end, left, right in runs]
 
 

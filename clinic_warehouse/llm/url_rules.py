@@ -59,8 +59,10 @@ def match_url_rules(
 
     urls = pages.select("host", "path").distinct()
     labels = F.split("host", r"\.")
+    # A rule's host is never longer than the longest, so of a host only that many labels matter.
+    longest = rules.agg(F.max(F.size(labels))).first()[0] or 1
     parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i)
     )
     visits = urls.select(
         "host", "path", F.pmod(F.xxhash64("host", "path"), F.lit(n)).alias("sweep"), F.explode(parents).alias("parent")
