@@ -1,64 +1,185 @@
-"""Find passages that repeat across documents, paragraph by paragraph.
+"""Find passages that repeat across documents, wherever in a text they stand.
 
-Equal paragraphs are found by their hash, similar ones by ``banded_join``.
-Similar and equal paragraphs are clustered by components.
+Two kinds of paragraph are compared:
 
-A passage may span several paragraphs, so repeated ones that follow each other
-count as one passage, and only passages of ``PASSAGE_WORDS`` words are reported.
-A paragraph is a line: a passage inside a longer line that is otherwise
-different is not found.
+- Every run of ``PASSAGE_WORDS`` words, over line ends too. Its band is one
+  MinHash value: the lowest hash of its five-word shingles. Neighbouring runs
+  mostly have the same one, so a text keeps a value for about 23 words. Equal
+  runs always agree in it. Where documents agree, the words around are compared
+  exactly: two runs with ``SHARED_WORDS`` consecutive words in common are
+  0.8 similar.
+- Every line of ``SHARED_WORDS`` words or more, by ``banded_join``, which also
+  links lines that differ in words here and there. In shorter lines, a single
+  word changed amid the line already leaves less than 0.8.
+
+Paragraphs found elsewhere that overlap in a text make one passage. Each is
+linked to the passage where its paragraph first stands, by document and word,
+never to every copy, and linked passages are clustered by components.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from clinic_warehouse.llm.banded_join import similar_texts
-from clinic_warehouse.operators.components import components
 from clinic_warehouse.llm.set_join import SHINGLE_WORDS
+from clinic_warehouse.operators.components import components
 from clinic_warehouse.session import ensure_checkpoint_dir
 
 PASSAGE_WORDS = 50
+# Of two runs of 50 words, 45 in common give 41 of 51 shingles: 0.804.
+SHARED_WORDS = 45
+_STEP = PASSAGE_WORDS - SHARED_WORDS
+_BEFORE = np.arange(0, SHARED_WORDS - SHINGLE_WORDS + 1, _STEP)
+# The seed of Spark's own xxhash64.
+_SPARK_SEED = 42
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+
+
+class _Runs:
+    """Hashes of any run of a text's words, from running sums."""
+
+    def __init__(self, hashes: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.full(len(hashes), base, np.uint64))
+
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(_BASE))])
+        self._shift = powers(pow(_BASE, -1, 2**64))
+
+    def __call__(self, starts: np.ndarray, length: int) -> np.ndarray:
+        mixed = (self._sums[starts + length] - self._sums[starts]) * self._shift[starts]
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
+        return mixed ^ (mixed >> np.uint64(29))
+
+
+def _banded_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bands of a text's runs; for each, starts of the words around it to compare, and their hashes.
+
+    A start is -1 where the text ends too early.
+    """
+    runs = _Runs(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
+    shingles = runs(np.arange(len(words) - SHINGLE_WORDS + 1), SHINGLE_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(shingles, PASSAGE_WORDS - SHINGLE_WORDS + 1)
+    lowest = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    starts = lowest[:, None] - _BEFORE
+    fits = (starts >= 0) & (starts + SHARED_WORDS <= len(words))
+    keys = runs(np.where(fits, starts, 0), SHARED_WORDS)
+    return shingles[lowest].view(np.int64), np.where(fits, starts, -1), keys.view(np.int64)
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per band (with the runs to compare) and per long line (without a band)."""
+    for batch in batches:
+        rows, bands, lengths, starts, keys = [], [], [], [], []
+
+        def add(row: int, band: list[int | None], n_words: int, start: np.ndarray, key: np.ndarray) -> None:
+            rows.extend([row] * len(band))
+            bands.extend(band)
+            lengths.extend([n_words] * len(band))
+            starts.extend(start)
+            keys.extend(key)
+
+        for row, text in enumerate(batch["text"]):
+            words: list[bytes] = []
+            for line in (text.as_py() or "").encode().split(b"\n"):
+                own = line.lower().split()
+                if len(own) >= SHARED_WORDS:
+                    key = np.array([[xxh64_intdigest(line, _SPARK_SEED)]], np.uint64).view(np.int64)
+                    add(row, [None], len(own), np.array([[len(words)]]), key)
+                words += own
+            if len(words) >= PASSAGE_WORDS:
+                band, start, key = _banded_runs(words)
+                add(row, band.tolist(), SHARED_WORDS, start, key)
+        yield pa.record_batch(
+            [
+                batch["doc_id"].take(pa.array(rows, pa.int64())),
+                pa.array(bands, pa.int64()),
+                pa.array(lengths, pa.int32()),
+                pa.array(starts, pa.list_(pa.int32())),
+                pa.array(keys, pa.list_(pa.int64())),
+            ],
+            ["doc_id", "band", "n_words", "starts", "keys"],
+        )
+
+
+def _line_clusters(docs: DataFrame) -> DataFrame:
+    """``node`` and ``component``: the hashes of long lines, and of the clusters of similar ones."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = lines.filter(F.size(F.split("text", r"\s+")) >= SHARED_WORDS)
+    return components(similar_texts(long_lines.select(F.xxhash64("text").alias("key"), "text")))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per paragraph of a repeated passage.
-
-    ``doc_id``; ``paragraph``, its number from 0 among the lines with text;
-    ``n_words``; ``cluster``, shared by similar paragraphs; ``passage_words``,
-    the length of the passage it is part of; and ``duplicate``, false for the
-    cluster's first paragraph (by document and number), which is the one to
-    keep. Repeats inside one document do not count, nor do rows without a
-    ``doc_id``.
+    """One row per passage that a document shares with another one.
+
+    ``doc_id``; ``first_word``, the passage's place among the text's words from
+    0; ``n_words``; ``cluster``, shared by passages with text in common; and
+    ``duplicate``, false where the text first stands, by document and word,
+    which is the one to keep. Words are what white space separates, and A-Z
+    count as a-z. Up to four shared words may be missing at either end of a
+    passage.
+
+    Every passage of 50 words or more that is the same in two documents is
+    found. Repeats inside one document do not count, nor do repeated rows of
+    one ``doc_id``, rows without one, or texts that are null or shorter.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    filled = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    docs = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.mapInArrow(
+        _paragraphs, f"doc_id {id_type}, band long, n_words int, starts array<int>, keys array<long>"
+    ).checkpoint()
+
+    elsewhere = F.min("doc_id") != F.max("doc_id")
+    agreeing = found.filter("band is not null").groupBy("band").agg(elsewhere.alias("shared")).filter("shared")
+    runs = (
+        found.join(agreeing, "band", "left_semi")
+        .select("doc_id", "n_words", F.explode(F.arrays_zip("starts", "keys")).alias("run"))
+        .filter("run.starts >= 0")
+        .select("doc_id", F.col("run.starts").alias("first_word"), "n_words", F.col("run.keys").alias("key"))
+    )
     lines = (
-        docs.filter(F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("doc_id"), F.posexplode(filled).alias("paragraph", "line"))
-        .withColumns({"key": F.xxhash64("line"), "n_words": F.size(F.split(F.trim("line"), r"\s+"))})
+        found.filter("band is null")
+        .select("doc_id", F.col("starts")[0].alias("first_word"), "n_words", F.col("keys")[0].alias("node"))
+        .join(_line_clusters(docs), "node", "left")
+        .select("doc_id", "first_word", "n_words", F.coalesce("component", "node").alias("key"))
     )
-    long_lines = lines.filter(F.col("n_words") >= SHINGLE_WORDS).select("key", F.col("line").alias("text"))
-    clusters = components(similar_texts(long_lines))
+    places = runs.unionByName(lines)
+    place = F.struct("doc_id", "first_word")
+    originals = places.groupBy("key").agg(F.min(place).alias("original"), elsewhere.alias("shared")).filter("shared")
+    return _clustered(places.join(originals.select("key", "original"), "key"))
+
+
+def _clustered(copies: DataFrame) -> DataFrame:
+    """Passages of ``copies`` that overlap, with the cluster that their originals put them in."""
+    until = F.col("first_word") + F.col("n_words")
+    in_order = Window.partitionBy("doc_id", "duplicate").orderBy("first_word", "until")
+    reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.coalesce(F.col("first_word") > reached, F.lit(True)), F.col("first_word"))
     placed = (
-        lines.select("doc_id", "paragraph", "key", "n_words")
-        .join(clusters, F.col("key") == F.col("node"), "left")
-        .select("doc_id", "paragraph", "n_words", F.coalesce("component", "key").alias("cluster"))
+        copies.withColumns({"until": until, "duplicate": F.struct("doc_id", "first_word") != F.col("original")})
+        .withColumn("begins", begins)
+        .withColumn("begins", F.last("begins", ignorenulls=True).over(in_order))
+        .select("doc_id", "first_word", "until", "original", "duplicate", "begins")
+        .withColumn("passage", F.xxhash64("doc_id", "duplicate", "begins"))
+        .checkpoint()
     )
-    place = F.struct("doc_id", "paragraph")
-    repeated = (
-        placed.groupBy("cluster")
-        .agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-        .filter("first.doc_id != last")
-        .select("cluster", "first")
+    kept = placed.filter("not duplicate").select("original", F.col("passage").alias("kept")).distinct()
+    links = placed.filter("duplicate").join(kept, "original").select("passage", "kept").distinct()
+    passages = placed.groupBy("passage", "doc_id", "duplicate").agg(
+        F.min("first_word").alias("first_word"), F.max("until").alias("until")
     )
-    in_doc = Window.partitionBy("doc_id").orderBy("paragraph")
-    passage = Window.partitionBy("doc_id", "run")
-    return (
-        placed.join(repeated, "cluster")
-        .withColumn("run", F.col("paragraph") - F.row_number().over(in_doc))
-        .withColumn("passage_words", F.sum("n_words").over(passage))
-        .filter(F.col("passage_words") >= PASSAGE_WORDS)
-        .select("doc_id", "paragraph", "n_words", "cluster", "passage_words", (place != F.col("first")).alias("duplicate"))
+    return passages.join(components(links), F.col("passage") == F.col("node"), "left").select(
+        "doc_id",
+        "first_word",
+        (F.col("until") - F.col("first_word")).alias("n_words"),
+        F.coalesce("component", "passage").alias("cluster"),
+        "duplicate",
     )

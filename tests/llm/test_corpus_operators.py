@@ -22,6 +22,7 @@ from clinic_warehouse.llm import (
     toxicity,
     url_rules,
 )
+from clinic_warehouse.llm.banded_join import similar_texts
 from clinic_warehouse.operators.components import components
 
 DOCS = "doc_id long, text string, source string, size int, rule string, label string, line string"
@@ -204,17 +205,46 @@ def test_components_equal_a_search(spark):
 
 def test_repeated_passages_are_found_across_documents(spark):
     passage = prose(10, 70)
-    near = passage.replace(passage.split()[3], "changed", 1).replace("\n", " ")
+    near = passage.replace(passage.split()[35], "changed", 1).replace("\n", " ")
     flat = passage.replace("\n", " ")
     texts = [f"{prose(20 + i, 40)}\n{passage if i < 3 else flat if i < 5 else near}\n{prose(40 + i, 30)}" for i in range(6)]
     texts += [prose(60 + i, 80) + "\nAll rights reserved." for i in range(5)] + [f"{flat} x\n" * 2 + prose(90, 9)] + ODD
     rows = paragraph_dedup.repeated_passages(documents(spark, texts)).collect()
     assert {r.doc_id for r in rows} == {0, 1, 2, 3, 4, 5, 11}
-    assert {r.doc_id for r in rows if r.duplicate} == {1, 2, 4, 5, 11}
-    assert all(r.passage_words >= paragraph_dedup.PASSAGE_WORDS for r in rows)
+    assert {r.doc_id for r in rows if r.duplicate} == {1, 2, 3, 4, 5, 11}
+    assert len({r.cluster for r in rows if r.doc_id < 3}) == 1
     assert paragraph_dedup.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_equal_a_search_of_all_runs(spark):
+    """Invented texts, with and without line breaks, that share 50 to 100 words or somewhat fewer."""
+    rng = random.Random(5)
+    texts, planted = [], {}
+    for i in range(120):
+        size = rng.randint(50, 100) if i % 4 else rng.randint(20, 44)
+        shared = prose(2000 + i, size).split()
+        for copy in range(2):
+            around = [prose(3000 + 4 * i + 2 * copy + end, rng.randint(0, 90)).split() for end in range(2)]
+            if i % 4:
+                planted[len(texts)] = (len(around[0]), size)
+            words = around[0] + shared + around[1]
+            texts.append("".join(w + ("\n" if i % 2 and rng.random() < 0.1 else " ") for w in words))
+    docs = documents(spark, texts)
+    rows = paragraph_dedup.repeated_passages(docs.unionByName(docs)).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(planted)
+    for row in rows:
+        start, size = planted[row.doc_id]
+        assert 0 <= row.first_word - start < 5 and 0 <= start + size - row.first_word - row.n_words < 5
+        assert row.duplicate == (row.doc_id % 2 == 1)
+    assert len({r.cluster for r in rows}) == len(planted) // 2
+
+
+def test_lines_shared_with_different_documents_are_no_passage(spark):
+    lines = [prose(4000 + i, 20).replace("\n", " ") for i in range(4)]
+    texts = ["\n".join(lines), *[f"{prose(4100 + i, 30)}\n{line}\n{prose(4200 + i, 30)}" for i, line in enumerate(lines)]]
+    assert paragraph_dedup.repeated_passages(documents(spark, texts)).count() == 0
+
+
 def test_recurring_templates_are_dropped_but_copies_stay(spark):
     notice = [f"Page {i} of {i + 9} printed on 2024-01-{i:02}" for i in range(1, 15)]
     own = [prose(200 + i, 30) for i in range(14)]
@@ -228,7 +258,7 @@ def test_recurring_templates_are_dropped_but_copies_stay(spark):
     assert line_dedup.drop_recurring_lines(docs).columns == docs.columns
 
 
-def test_similar_passages_are_found_among_many_that_are_less_so(spark):
+def test_similar_texts_are_linked_among_many_that_are_less_so(spark):
     base = prose(950, 200).split()
 
     def with_new_words(words, seed):
@@ -247,10 +277,10 @@ def test_similar_passages_are_found_among_many_that_are_less_so(spark):
             shared = len(own & sets[j])
             if group[i] != group[j] and 100 * shared >= 80 * (392 - shared):
                 group = [group[j] if g == group[i] else g for g in group]
-    rows = paragraph_dedup.repeated_passages(documents(spark, [" ".join(t) for t in texts])).collect()
+    keyed = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "key long, text string")
     found, want = {}, {}
-    for row in rows:
-        found.setdefault(row.cluster, set()).add(row.doc_id)
+    for row in components(similar_texts(keyed)).collect():
+        found.setdefault(row.component, {row.component}).add(row.node)
     for i, g in enumerate(group):
         want.setdefault(g, set()).add(i)
     assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
