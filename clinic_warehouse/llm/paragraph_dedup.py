@@ -30,17 +30,21 @@ from xxhash import xxh64_intdigest
 from clinic_warehouse.llm.banded_join import similar_texts
 from clinic_warehouse.llm.set_join import SHINGLE_WORDS
 from clinic_warehouse.operators.components import components
-from clinic_warehouse.session import ensure_checkpoint_dir
+from clinic_warehouse.session import ensure_checkpoint_dir, new_run_root
 
 PASSAGE_WORDS = 50
 # Of two runs of 50 words, 45 in common give 41 of 51 shingles: 0.804.
 SHARED_WORDS = 45
-_STEP = PASSAGE_WORDS - SHARED_WORDS
-_BEFORE = np.arange(0, SHARED_WORDS - SHINGLE_WORDS + 1, _STEP)
+# Where the words to compare start, seen from the shingle that gives the band:
+# each of its runs of 50 words has one of these starts among its first six words.
+_STEP = PASSAGE_WORDS - SHARED_WORDS + 1
+_FIRST = SHINGLE_WORDS - SHARED_WORDS
+_OFFSETS = np.arange(_FIRST, _STEP, _STEP)
 # The seed of Spark's own xxhash64.
 _SPARK_SEED = 42
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
 
 
 class _Runs:
@@ -59,54 +63,47 @@ class _Runs:
         return mixed ^ (mixed >> np.uint64(29))
 
 
-def _banded_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bands of a text's runs; for each, starts of the words around it to compare, and their hashes.
+def _banded_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The bands of a text's runs, where their shingles stand, and hashes of the words around to compare.
 
-    A start is -1 where the text ends too early.
+    A hash is null where the text ends too early.
     """
     runs = _Runs(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
     shingles = runs(np.arange(len(words) - SHINGLE_WORDS + 1), SHINGLE_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(shingles, PASSAGE_WORDS - SHINGLE_WORDS + 1)
     lowest = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    starts = lowest[:, None] - _BEFORE
-    fits = (starts >= 0) & (starts + SHARED_WORDS <= len(words))
-    keys = runs(np.where(fits, starts, 0), SHARED_WORDS)
-    return shingles[lowest].view(np.int64), np.where(fits, starts, -1), keys.view(np.int64)
+    starts = (lowest[:, None] + _OFFSETS).ravel()
+    outside = (starts < 0) | (starts + SHARED_WORDS > len(words))
+    keys = runs(np.where(outside, 0, starts), SHARED_WORDS).view(np.int64)
+    return shingles[lowest].view(np.int64), lowest, pa.array(keys, mask=outside)
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per band (with the runs to compare) and per long line (without a band)."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per band of a text, and one per long line, which has no band."""
+    names = ["doc_id", "band", "place", "n_words", "keys"]
     for batch in batches:
-        rows, bands, lengths, starts, keys = [], [], [], [], []
-
-        def add(row: int, band: list[int | None], n_words: int, start: np.ndarray, key: np.ndarray) -> None:
-            rows.extend([row] * len(band))
-            bands.extend(band)
-            lengths.extend([n_words] * len(band))
-            starts.extend(start)
-            keys.extend(key)
-
+        found = []
         for row, text in enumerate(batch["text"]):
             words: list[bytes] = []
+            lines = []
             for line in (text.as_py() or "").encode().split(b"\n"):
                 own = line.lower().split()
                 if len(own) >= SHARED_WORDS:
-                    key = np.array([[xxh64_intdigest(line, _SPARK_SEED)]], np.uint64).view(np.int64)
-                    add(row, [None], len(own), np.array([[len(words)]]), key)
+                    key = np.uint64(xxh64_intdigest(line, _SPARK_SEED)).astype(np.int64)
+                    lines.append((None, len(words), len(own), [key]))
                 words += own
+            if lines:
+                columns = [pa.array(v, t) for v, t in zip(zip(*lines), _TYPES)]
+                found.append(pa.record_batch([batch["doc_id"].take(pa.array([row] * len(lines))), *columns], names))
             if len(words) >= PASSAGE_WORDS:
-                band, start, key = _banded_runs(words)
-                add(row, band.tolist(), SHARED_WORDS, start, key)
-        yield pa.record_batch(
-            [
-                batch["doc_id"].take(pa.array(rows, pa.int64())),
-                pa.array(bands, pa.int64()),
-                pa.array(lengths, pa.int32()),
-                pa.array(starts, pa.list_(pa.int32())),
-                pa.array(keys, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "band", "n_words", "starts", "keys"],
-        )
+                band, place, keys = _banded_runs(words)
+                n = len(band)
+                offsets = pa.array(np.arange(n + 1, dtype=np.int32) * len(_OFFSETS))
+                columns = [pa.array(v) for v in (band, place.astype(np.int32), np.full(n, SHARED_WORDS, np.int32))]
+                columns.append(pa.ListArray.from_arrays(offsets, keys))
+                found.append(pa.record_batch([batch["doc_id"].take(pa.array([row] * n)), *columns], names))
+        if found:
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
 
 def _line_clusters(docs: DataFrame) -> DataFrame:
@@ -123,7 +120,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     0; ``n_words``; ``cluster``, shared by passages with text in common; and
     ``duplicate``, false where the text first stands, by document and word,
     which is the one to keep. Words are what white space separates, and A-Z
-    count as a-z. Up to four shared words may be missing at either end of a
+    count as a-z. Up to five shared words may be missing at either end of a
     passage.
 
     Every passage of 50 words or more that is the same in two documents is
@@ -133,43 +130,58 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.mapInArrow(
-        _paragraphs, f"doc_id {id_type}, band long, n_words int, starts array<int>, keys array<long>"
-    ).checkpoint()
+    found = _stored(
+        docs.mapInArrow(_runs, f"doc_id {id_type}, band long, place int, n_words int, keys array<long>"), "passage_runs"
+    )
 
-    elsewhere = F.min("doc_id") != F.max("doc_id")
-    agreeing = found.filter("band is not null").groupBy("band").agg(elsewhere.alias("shared")).filter("shared")
+    bands = found.filter("band is not null").groupBy("band")
+    agreeing = bands.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last")
     runs = (
         found.join(agreeing, "band", "left_semi")
-        .select("doc_id", "n_words", F.explode(F.arrays_zip("starts", "keys")).alias("run"))
-        .filter("run.starts >= 0")
-        .select("doc_id", F.col("run.starts").alias("first_word"), "n_words", F.col("run.keys").alias("key"))
+        .select("doc_id", "place", F.posexplode("keys").alias("nth", "key"))
+        .filter("key is not null")
+        .select(
+            "doc_id",
+            (F.col("place") + _FIRST + F.col("nth") * _STEP).alias("first_word"),
+            F.lit(SHARED_WORDS).alias("n_words"),
+            "key",
+        )
     )
     lines = (
         found.filter("band is null")
-        .select("doc_id", F.col("starts")[0].alias("first_word"), "n_words", F.col("keys")[0].alias("node"))
+        .select("doc_id", F.col("place").alias("first_word"), "n_words", F.col("keys")[0].alias("node"))
         .join(_line_clusters(docs), "node", "left")
         .select("doc_id", "first_word", "n_words", F.coalesce("component", "node").alias("key"))
     )
     places = runs.unionByName(lines)
-    place = F.struct("doc_id", "first_word")
-    originals = places.groupBy("key").agg(F.min(place).alias("original"), elsewhere.alias("shared")).filter("shared")
+    originals = (
+        places.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "first_word")).alias("original"), F.max("doc_id").alias("last"))
+        .filter("original.doc_id != last")
+    )
     return _clustered(places.join(originals.select("key", "original"), "key"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, computed once and read by column."""
+    path = new_run_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _clustered(copies: DataFrame) -> DataFrame:
     """Passages of ``copies`` that overlap, with the cluster that their originals put them in."""
     until = F.col("first_word") + F.col("n_words")
     in_order = Window.partitionBy("doc_id", "duplicate").orderBy("first_word", "until")
     reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.coalesce(F.col("first_word") > reached, F.lit(True)), F.col("first_word"))
-    placed = (
+    placed = _stored(
         copies.withColumns({"until": until, "duplicate": F.struct("doc_id", "first_word") != F.col("original")})
         .withColumn("begins", begins)
         .withColumn("begins", F.last("begins", ignorenulls=True).over(in_order))
         .select("doc_id", "first_word", "until", "original", "duplicate", "begins")
-        .withColumn("passage", F.xxhash64("doc_id", "duplicate", "begins"))
-        .checkpoint()
+        .withColumn("passage", F.xxhash64("doc_id", "duplicate", "begins")),
+        "passages",
     )
     kept = placed.filter("not duplicate").select("original", F.col("passage").alias("kept")).distinct()
     links = placed.filter("duplicate").join(kept, "original").select("passage", "kept").distinct()

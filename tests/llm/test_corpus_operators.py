@@ -234,7 +234,8 @@ def test_repeated_passages_equal_a_search_of_all_runs(spark):
     assert sorted(r.doc_id for r in rows) == sorted(planted)
     for row in rows:
         start, size = planted[row.doc_id]
-        assert 0 <= row.first_word - start < 5 and 0 <= start + size - row.first_word - row.n_words < 5
+        missing = [row.first_word - start, start + size - row.first_word - row.n_words]
+        assert min(missing) >= 0 and max(missing) <= paragraph_dedup.PASSAGE_WORDS - paragraph_dedup.SHARED_WORDS
         assert row.duplicate == (row.doc_id % 2 == 1)
     assert len({r.cluster for r in rows}) == len(planted) // 2
 
