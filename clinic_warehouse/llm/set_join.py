@@ -40,8 +40,9 @@ SIMILAR = 80
 BLOCK_SHINGLES = 1_000_000
 # Shingles that are dealt out together.
 DEALT_SHINGLES = 250_000
-# Odd multipliers, one for each place in a shingle, and the mixing steps' own.
-_PLACES = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 for i in range(SHINGLE_WORDS)], np.uint64)
+# Odd multipliers, one for each place in a shingle, and the mixing steps' own. As powers of one
+# number they have no equal sums, so that runs of the same few words in another order differ.
+_PLACES = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(SHINGLE_WORDS)], np.uint64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 

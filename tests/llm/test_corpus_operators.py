@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, on small invented texts."""
 
+import itertools
 import os
 import random
 import re
@@ -191,6 +192,12 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
     assert set_join.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_shingles_of_the_same_words_in_another_order_differ():
+    for n in range(1, 6):
+        runs = [" ".join(words) for words in itertools.product("abcde", repeat=n)]
+        assert len({set_join.shingles(run).tobytes() for run in runs}) == len(runs)
+
+
 def test_components_equal_a_search(spark):
     rng = random.Random(8)
     links = [(rng.randint(0, 400), rng.randint(0, 400)) for _ in range(250)] + [(i, i + 1) for i in range(500, 560)] + [(3, None)]
