@@ -243,28 +243,49 @@ def clinic_scorecard(
             fact = fact.filter(F.col(date_key) < (to_month + 1) * 100)
         return fact.withColumns({"year": _year(date_key), "month": (_month(date_key) % 100).cast("int")})
 
-    keys = ["ClinicKey", "year", "month"]
-    # Added up per patient first, so that the subtotals repeat few rows.
-    seen = within(visits, "DateKey").groupBy(*keys, "PatientKey").agg(
-        F.count(F.lit(1)).alias("visits"), F.sum("ProcedureVisitCharge").alias("revenue"), F.lit(0).cast("long").alias("hours")
-    )
-    staffed = within(doctor_shifts, "ShiftDateKey").groupBy(*keys).agg(F.sum("HoursWorked").alias("hours"))
-    both = seen.unionByName(staffed, allowMissingColumns=True).join(clinics.select("ClinicKey", "ClinicID"), "ClinicKey")
-    clinic, year, month = F.col("ClinicID"), F.col("year"), F.col("month")
+    keys = ["ClinicID", "year", "month"]
+    ids = clinics.select("ClinicKey", "ClinicID")
+    seen = within(visits, "DateKey").join(ids, "ClinicKey").groupBy(*keys, "PatientKey").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("ProcedureVisitCharge").alias("revenue")
+    )
+
+    def first(*of: str) -> F.Column:
+        """1 for a patient's first row in a group of the columns ``of``, else 0."""
+        order = keys if "ClinicID" in of else ["year", "month", "ClinicID"]
+        group = F.struct(F.lit(1), *of)
+        before = F.lag(group).over(Window.partitionBy("PatientKey").orderBy(*order))
+        return (F.col("PatientKey").isNotNull() & ~before.eqNullSafe(group)).cast("long")
+
+    # A patient counts at their first row of each group, so that subtotals add up numbers and
+    # never gather patients. By grouping ID: a bit for each key that the group has not.
+    firsts = {
+        0b000: first("ClinicID", "year", "month"),
+        0b001: first("ClinicID", "year"),
+        0b011: first("ClinicID"),
+        0b100: first("year", "month"),
+        0b101: first("year"),
+        0b111: first(),
+    }
+    counted = seen.withColumns({f"patients_{group}": flag for group, flag in firsts.items()})
+    monthly = counted.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counted.columns if c not in (*keys, "PatientKey")])
+    staffed = within(doctor_shifts, "ShiftDateKey").join(ids, "ClinicKey").groupBy(*keys).agg(F.sum("HoursWorked").alias("hours"))
+    both = monthly.withColumn("hours", F.lit(None).cast("long")).unionByName(staffed, allowMissingColumns=True)
+    clinic, year, month = map(F.col, keys)
     periods = [[year, month], [year], []]
 
     def total(c: str) -> F.Column:
         return F.coalesce(F.sum(c), F.lit(0))
 
+    patients = F.coalesce(*[F.when(F.grouping_id() == group, total(f"patients_{group}")) for group in firsts])
     return (
         both.groupingSets([[*of, *period] for of in ([clinic], []) for period in periods], clinic, year, month)
         .agg(
             total("visits").cast("long").alias("visits"),
-            F.count_distinct("PatientKey").alias("patients"),
+            patients.cast("long").alias("patients"),
             total("revenue").cast("decimal(29,4)").alias("list_revenue"),
             total("hours").cast("long").alias("shift_hours"),
         )
-        .select("ClinicID", "year", "month", "visits", "patients", "list_revenue", "shift_hours")
+        .select(*keys, "visits", "patients", "list_revenue", "shift_hours")
     )
 
 

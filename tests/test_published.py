@@ -1,7 +1,11 @@
 """Reports from a published load equal those built from the operational tables."""
 
+import random
+from itertools import product
+
 import pytest
 
+from clinic_warehouse.operators.reports import clinic_scorecard
 from clinic_warehouse.plans import queries
 from clinic_warehouse.plans.published import PublishedWarehouse, publish_reports, report_store
 
@@ -30,3 +34,24 @@ def test_only_the_months_asked_for_are_read(load):
     scan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in scan
     assert "part" not in part.columns
+
+
+def test_scorecard_counts_patients_once_in_each_group(spark):
+    rng = random.Random(3)
+    visits = [(rng.choice([20181205, 20190107, 20190215]), rng.randint(1, 4), rng.choice([None, *range(1, 9)]), 1) for _ in range(60)]
+    # Two keys of one clinic count as that clinic.
+    clinics = {1: 1, 2: 2, 3: 3, 4: 3}
+    report = clinic_scorecard(
+        spark.createDataFrame(visits, "DateKey int, ClinicKey long, PatientKey long, ProcedureVisitCharge int"),
+        spark.createDataFrame([(20190101, 1, 8)], "ShiftDateKey int, ClinicKey long, HoursWorked int"),
+        spark.createDataFrame(list(clinics.items()), "ClinicKey long, ClinicID long"),
+    )
+    want = {}
+    for day, clinic, patient, _ in visits:
+        year, month = day // 10000, day // 100 % 100
+        for of, period in product((clinics[clinic], None), ((year, month), (year, None), (None, None))):
+            want.setdefault((of, *period), []).append(patient)
+    got = {(r.ClinicID, r.year, r.month): (r.visits, r.patients) for r in report.collect() if r.visits}
+    assert got == {group: (len(seen), len(set(seen) - {None})) for group, seen in want.items()}
+    # Patients are counted before the subtotals repeat rows.
+    assert "distinct" not in report._jdf.queryExecution().executedPlan().toString()
