@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clinic_warehouse.functions import full_name, hours_worked, text_attribute
 from clinic_warehouse.operators import dimensions
 from clinic_warehouse.operators.keys import assign_keys
+from clinic_warehouse.session import TASK_INPUT, configure
 
 
 def test_hours_count_hour_boundaries(spark):
@@ -74,3 +75,13 @@ def test_keys_of_a_small_table_use_few_partitions(spark):
         assert all(r.key == r.k + 1 for r in out.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_configure_bounds_what_a_task_reads(spark):
+    own = spark.newSession()
+    for setting in TASK_INPUT:
+        own.conf.unset(setting)
+    configure(own)
+    assert {setting: own.conf.get(setting) for setting in TASK_INPUT} == TASK_INPUT
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert configure(own).conf.get("spark.sql.files.maxPartitionBytes") == "1m"
