@@ -214,3 +214,10 @@ def test_known_visits_are_known_in_any_time_zone(spark, monkeypatch, zone):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("gw/Alder/20191102Visits.csv", 2, None, "Alder", None, "9:30,1,1,1,5")],
+                                  "file_name string, line_no int, landed_at timestamp_ntz, site string, visit_day date, line string")
+    plan = landing.bind_fields(lines.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
