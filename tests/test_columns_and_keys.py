@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clinic_warehouse import session
 from clinic_warehouse.functions import full_name, hours_worked, text_attribute
 from clinic_warehouse.operators import dimensions
 from clinic_warehouse.operators.keys import assign_keys
-from clinic_warehouse.session import TASK_INPUT, configure
+from clinic_warehouse.session import FIRST_PARTITIONS, TASK_INPUT, configure
+from clinic_warehouse.sources.operational import read_table
 
 
 def test_hours_count_hour_boundaries(spark):
@@ -85,3 +87,14 @@ def test_configure_bounds_what_a_task_reads(spark):
     assert {setting: own.conf.get(setting) for setting in TASK_INPUT} == TASK_INPUT
     own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     assert configure(own).conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+
+
+def test_shuffles_of_larger_tables_start_from_more_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLED_BYTES", 100)
+    spark.range(10_000).toDF("ClinicID").write.parquet(f"{scratch}/clinics.parquet")
+    own = spark.newSession()
+    assert read_table(own, scratch, "clinics").count() == 10_000
+    assert int(own.conf.get(FIRST_PARTITIONS)) > 100
+    own.conf.set(FIRST_PARTITIONS, "1000000")
+    read_table(own, scratch, "clinics")
+    assert own.conf.get(FIRST_PARTITIONS) == "1000000"
