@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +61,7 @@ def _keys() -> Column:
     keys = []
     for number, left_out in enumerate(CORRECTED):
         others = ["Clinic", *[c for c in CORRECTED if c != left_out]]
-        known = F.concat(*[F.col(c).cast("string") for c in others]).isNotNull()
+        known = reduce(and_, [F.col(c).isNotNull() for c in others])
         # Negative, to tell keys from the visits' numbers.
         key = -1 - F.shiftrightunsigned(F.xxhash64(F.lit(number), _day(), *others), 1)
         keys.append(F.when(known, key))

@@ -6,7 +6,7 @@ from collections import Counter
 from decimal import Decimal
 
 from clinic_warehouse.operators import facts, reports
-from clinic_warehouse.operators.visit_sync import most_pairs
+from clinic_warehouse.operators.visit_sync import _keys, most_pairs
 from clinic_warehouse.plans import queries
 from clinic_warehouse.plans.monthly_revenue import MonthlyRevenue
 from clinic_warehouse.plans.visit_sync import SyncedVisits
@@ -103,3 +103,11 @@ def test_refreshed_revenue_equals_a_recount(spark, data_root, scratch):
             revenue.refresh(visits)
     got, want = revenue.report(), reports.monthly_clinic_revenue(facts.fact_visit_rows(build.matched_visits(visits.read())))
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_keys_are_made_without_text(spark):
+    # Made-up visits: one with all values and one without a doctor.
+    rows = [(1, dt.datetime(2019, 11, 2, 9), 100, 1, doctor, 1, Decimal(5)) for doctor in (1, None)]
+    keys = spark.createDataFrame(rows, OPERATIONAL["visits"]).repartition(2).select(_keys().alias("keys"))
+    assert sorted(len(r["keys"]) for r in keys.collect()) == [1, 5]
+    assert "as string" not in keys._jdf.queryExecution().optimizedPlan().toString()
