@@ -10,7 +10,9 @@ run only over aggregated rows (one row per group), partitioned by their group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clinic_warehouse.schemas import VISIT_VALUES
@@ -352,23 +354,26 @@ def doctor_shift_conflicts(doctor_shifts: DataFrame, shifts: DataFrame) -> DataF
 
 
 # Repeated operational rows ----------------------------------------------------
-def _members(df: DataFrame, keys: list[str], qualifying: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose group (NULL equal to NULL) is in ``qualifying``."""
-    cond = None
-    for k in keys:
-        c = F.col(f"d.{k}").eqNullSafe(F.col(f"q.{k}"))
-        cond = c if cond is None else cond & c
-    return df.alias("d").join(qualifying.alias("q"), cond, "left_semi")
+def _members(df: DataFrame, keys: list[str], qualifies: Callable[[WindowSpec], F.Column]) -> DataFrame:
+    """Rows of the groups (NULL equal to NULL) for which ``qualifies`` holds over their window.
+
+    Nearly every row is a group of its own. Grouping before the shuffle would
+    save nothing and hold all the rows that a task reads in memory, so rows are
+    shuffled first, and once.
+    """
+    return df.withColumn("_member", qualifies(Window.partitionBy(*keys))).filter("_member").drop("_member")
+
+
+def _repeats(group: WindowSpec) -> F.Column:
+    return F.count(F.lit(1)).over(group) >= 2
 
 
 def duplicate_visits(visits: DataFrame) -> DataFrame:
     """Groups of visits equal in all six values, with their IDs ascending.
 
-    Group sizes come first from a partially aggregated count; ID lists are
-    built only for the rows of groups that repeat.
+    ID lists are built only for the rows of groups that repeat.
     """
-    repeated = visits.groupBy(*VISIT_VALUES).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-    return _members(visits, VISIT_VALUES, repeated.select(*VISIT_VALUES)).groupBy(*VISIT_VALUES).agg(
+    return _members(visits, VISIT_VALUES, _repeats).groupBy(*VISIT_VALUES).agg(
         F.count(F.lit(1)).cast("long").alias("copies"),
         F.array_sort(F.collect_list("ID")).alias("ids"),
     )
@@ -380,9 +385,13 @@ def corrected_charge_visits(visits: DataFrame) -> DataFrame:
     A group qualifies with two or more distinct charges, NULL counting as one.
     """
     keys = ["Date", "Clinic", "Patient", "Doctor", "Procedure"]
-    values = (F.count_distinct("Charge") + F.max(F.col("Charge").isNull().cast("int"))).alias("_values")
-    qualifying = visits.groupBy(*keys).agg(values).filter(F.col("_values") >= 2).select(*keys)
-    return _members(visits, keys, qualifying).groupBy(*keys).agg(
+
+    def charges_differ(group: WindowSpec) -> F.Column:
+        known = F.count("Charge").over(group)
+        partly_known = (known > 0) & (known < F.count(F.lit(1)).over(group))
+        return partly_known | (F.min("Charge").over(group) < F.max("Charge").over(group))
+
+    return _members(visits, keys, charges_differ).groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.array_sort(F.collect_set("Charge")).alias("charges"),
         F.array_sort(F.collect_list("ID")).alias("ids"),
@@ -393,8 +402,7 @@ def duplicate_shift_bookings(doctor_shifts: DataFrame) -> DataFrame:
     """Shifts booked more than once for one doctor, clinic, shift and calendar day."""
     keys = ["DoctorID", "ClinicID", "ShiftID", "shift_day"]
     days = doctor_shifts.withColumn("shift_day", F.to_date("ShiftDate"))
-    repeated = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
-    return _members(days, keys, repeated.select(*keys)).groupBy(*keys).agg(
+    return _members(days, keys, _repeats).groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("bookings"),
         F.array_sort(F.collect_list("DoctorsShiftID")).alias("ids"),
     )
