@@ -31,8 +31,13 @@ def _money_sum(c: str) -> F.Column:
 
 
 def monthly_clinic_revenue(rows: DataFrame) -> DataFrame:
-    """Per clinic and month: visits, distinct patients, list-price revenue, amount charged."""
-    return rows.groupBy(F.col("ClinicID"), _month("DateKey").alias("month")).agg(
+    """Per clinic and month: visits, distinct patients, list-price revenue, amount charged.
+
+    Few patients come back within a month. So visits are shuffled before patients
+    are counted; counted first, all those that a task reads would be in memory.
+    """
+    monthly = rows.withColumn("month", _month("DateKey")).repartition("ClinicID", "month", "PatientKey")
+    return monthly.groupBy("ClinicID", "month").agg(
         F.count(F.lit(1)).cast("long").alias("visits"),
         F.count_distinct("PatientKey").cast("long").alias("patients"),
         _money_sum("ProcedureCharge").alias("list_revenue"),
@@ -55,7 +60,7 @@ def procedure_volume_by_year(rows: DataFrame) -> DataFrame:
 
 
 def clinic_daily_visits(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ClinicID", "DateKey").agg(
+    return rows.repartition("ClinicID", "DateKey").groupBy("ClinicID", "DateKey").agg(
         F.count(F.lit(1)).cast("long").alias("visits"),
         F.count_distinct("PatientKey").cast("long").alias("patients"),
         F.count_distinct("DoctorKey").cast("long").alias("doctors"),

@@ -33,3 +33,15 @@ def test_repeated_visits_are_found_after_one_shuffle(spark):
         assert not groups_before_shuffle(found)
     assert sorted((r.Patient, r.copies, r.ids) for r in twice.collect()) == [(1, 2, [2, 4]), (3, 2, [6, 7])]
     assert [(r.Patient, r.rows, r.charges, r.ids) for r in corrected.collect()] == [(2, 2, [ONE], [3, 5])]
+
+
+def test_patients_are_counted_after_the_shuffle(spark):
+    visits = [(1, 20190501, 1, 7), (1, 20190502, 1, 7), (1, 20190502, 2, 8), (2, 20190601, 1, 7)]
+    rows = spark.createDataFrame(visits, "ClinicID long, DateKey int, PatientKey long, DoctorKey long").selectExpr(
+        "*", "CAST(2 AS decimal(19,4)) AS ProcedureCharge", "CAST(NULL AS decimal(19,4)) AS Charge"
+    )
+    monthly, daily = reports.monthly_clinic_revenue(rows), reports.clinic_daily_visits(rows)
+    assert not groups_before_shuffle(monthly)
+    assert not groups_before_shuffle(daily)
+    assert sorted(map(tuple, monthly.collect())) == [(1, 201905, 3, 2, 6, None), (2, 201906, 1, 1, 2, None)]
+    assert sorted(map(tuple, daily.collect())) == [(1, 20190501, 1, 1, 1), (1, 20190502, 2, 2, 2), (2, 20190601, 1, 1, 1)]
