@@ -71,25 +71,18 @@ def accepted_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """One cleansed row per snapshot day and patient without conflicts, plus skip markers.
 
     ``_skip`` is true for a patient whose rows conflict that day; its tracked
-    values are NULL.
+    values are NULL. Rows conflict if the lowest and the highest differ, so one
+    shuffle finds conflicts, repeats and the row to keep.
     """
-    variants = snapshot_variants(snapshots)
-    single = variants.filter(F.col("variants") == 1).select("SnapshotDate", "ID")
-    clean = snapshots.dropDuplicates(SNAPSHOT_COLUMNS).join(single, ["SnapshotDate", "ID"], "left_semi")
-    accepted = _cleansed(clean)
-    schema = history_schema()
-    skipped = variants.filter(F.col("variants") > 1).select(
-        "SnapshotDate",
-        F.col("ID").alias("PatientID"),
-        *[F.lit(None).cast(schema[c].dataType).alias(c) for c in PATIENT_TRACKED],
-        F.lit(True).alias("_skip"),
+    values = F.struct(*SNAPSHOT_COLUMNS[2:])
+    patients = (
+        snapshots.filter("SnapshotDate IS NOT NULL AND ID IS NOT NULL")
+        .groupBy("SnapshotDate", "ID")
+        .agg(F.min(values).alias("lowest"), F.max(values).alias("highest"))
+        .select("SnapshotDate", "ID", "lowest.*", (F.col("lowest") != F.col("highest")).alias("_skip"))
     )
-    return accepted.unionByName(skipped)
-
-
-def _cleansed(rows: DataFrame) -> DataFrame:
-    """Snapshot rows as (SnapshotDate, PatientID, tracked values, _skip=false)."""
-    return patient_attributes(rows, keep=("SnapshotDate",)).withColumn("_skip", F.lit(False))
+    cleansed = patient_attributes(patients, keep=("SnapshotDate", "_skip"))
+    return cleansed.withColumns({c: F.when(~F.col("_skip"), F.col(c)) for c in PATIENT_TRACKED})
 
 
 def _same(a: str, b: str, collation: str | None = None):

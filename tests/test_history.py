@@ -160,3 +160,11 @@ def test_three_steps_equal_one_join(spark, data_root, folder):
         one = spark.createDataFrame(H.scd2_apply(one, snap, day, key).collect(), H.history_schema())
         steps = spark.createDataFrame(H.scd2_apply_in_steps(steps, snap, day, key).collect(), H.history_schema())
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in steps.collect())
+
+
+def test_conflicts_are_found_in_one_shuffle(spark):
+    rows = [(D2, 1, "A", None), (D2, 1, "A", None), (D2, 2, "B", "X"), (D2, 2, "B", None), (D2, None, "C", "X")]
+    extract = spark.createDataFrame([(d, i, n, "L", c, "WA", 1) for d, i, n, c in rows], OPERATIONAL["patient_snapshots"])
+    accepted = H.accepted_snapshot_rows(extract)
+    assert accepted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.PatientID, r._skip, r.PatientState) for r in accepted.collect()) == [(1, False, "WA"), (2, True, None)]
