@@ -15,6 +15,7 @@ calendar, procedures, shifts) are joined first and the patient dimension last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,21 +100,25 @@ def match_visits(
     visits: DataFrame,
     clinics: Dim,
     dates: Dim,
-    patients: Dim,
+    patients: Dim | None,
     doctors: Dim,
     procedures: Dim,
     patient_match: str = "dim",
     broadcast_rows: int = BROADCAST_ROWS,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Every visit with the surrogate keys it matched and its ``drop_reason``.
 
     A clinic matches when ClinicID * 100 equals the visit's Clinic, so 150
     matches nothing; the calendar matches the visit's day; NULLs match nothing.
+    Without ``patients``, any patient matches and keeps their ID as key. The
+    columns ``more`` of the visits are kept.
     """
     v = visits.select(
         "ID", "Date", "Clinic", "Patient", "Doctor", "Procedure", "Charge",
         date_key("Date").alias("_visit_key"),
         F.to_date("Date").alias("_visit_day"),
+        *more,
     )
     c = clinics.side(broadcast_rows).select(
         "ClinicKey", "ClinicID", (F.col("ClinicID") * 100).alias("_clinic_code")
@@ -123,8 +128,6 @@ def match_visits(
         "ProcedureKey", "ProcedureID", "ProcedureName", "ProcedureCharge"
     )
     dr = doctors.side(broadcast_rows).select("DoctorKey", "DoctorID")
-    pside, extra = patient_lookup(patients, patient_match)
-    pt = pside.side(broadcast_rows)
 
     joined = (
         v.join(c, F.col("Clinic") == F.col("_clinic_code"), "left")
@@ -132,10 +135,14 @@ def match_visits(
         .join(pr, F.col("Procedure") == F.col("ProcedureID"), "left")
         .join(dr, F.col("Doctor") == F.col("DoctorID"), "left")
     )
-    cond = F.col("Patient") == F.col("PatientID")
-    if extra is not None:
-        cond = cond & extra
-    joined = joined.join(pt, cond, "left")
+    if patients is None:
+        joined = joined.withColumns({"PatientKey": F.col("Patient"), "PatientID": F.col("Patient")})
+    else:
+        pside, extra = patient_lookup(patients, patient_match)
+        cond = F.col("Patient") == F.col("PatientID")
+        if extra is not None:
+            cond = cond & extra
+        joined = joined.join(pside.side(broadcast_rows), cond, "left")
     reason = (
         F.when(F.col("ClinicKey").isNull(), "clinic")
         .when(F.col("DateKey").isNull(), "date")

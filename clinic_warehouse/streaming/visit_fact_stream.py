@@ -4,10 +4,11 @@ Landed lines and patient extracts arrive as two streams that share one query,
 so that a visit and its patient can't pass each other unseen. Each micro-batch
 loads its visits as ``VisitIngestStream`` does and looks up their clinic, day,
 doctor and procedure. A visit whose patient has been listed in an extract enters
-the fact; any other waits, for as long as it takes, in a table of its own.
+the fact; any other waits, for as long as it takes.
 
 Every table gets one batch per micro-batch, named by it, and the fact comes
-last. A micro-batch that is run again after a stop finds what it wrote and
+last. Its batch holds the visits that enter and, without a time of entry, those
+that wait after it, so patients are looked up once. A micro-batch that is run again after a stop finds what it wrote and
 starts from the same waiting visits, so each visit enters once.
 """
 
@@ -18,17 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinic_warehouse.operators import facts
-from clinic_warehouse.operators.facts import Dim
 from clinic_warehouse.plans.warehouse import WarehouseBuild
 from clinic_warehouse.schemas import OPERATIONAL
 from clinic_warehouse.sources.store import TableStore
 from clinic_warehouse.streaming import visit_stream
 
-FACT, WAITING, KNOWN = "visit_fact", "waiting_visits", "known_patients"
+FACT, KNOWN = "visit_fact", "known_patients"
 VISIT_SCHEMA = (
     "file_name string, line_no int, landed_at timestamp_ntz, DateKey int, ClinicKey bigint, PatientID bigint, "
     "DoctorKey bigint, ProcedureKey bigint, ProcedureVisitCharge decimal(19,4)"
 )
+FACT_SCHEMA = f"{VISIT_SCHEMA}, entered_at timestamp_ntz"
 KNOWN_SCHEMA = "ID bigint, known_at timestamp_ntz"
 
 
@@ -57,11 +58,10 @@ class VisitFactStream:
         names = ("DimClinics", "DimDates", "DimDoctors", "DimProcedures")
         self.build.prepare(names)
         clinics, dates, doctors, procedures = map(self.build.dim, names)
-        anyone = visits.select(F.col("Patient").alias("PatientID"), F.col("Patient").alias("PatientKey"), F.lit(None).alias("PatientCity"))
-        matched = facts.match_visits(visits, clinics, dates, Dim(anyone.distinct()), doctors, procedures)
-        fact = facts.fact_visits(matched).withColumnsRenamed({"VisitKey": "ID", "PatientKey": "PatientID"})
-        landed = visits.select("ID", "file_name", "line_no", "landed_at")
-        return fact.join(landed, "ID").select("file_name", "line_no", "landed_at", *fact.columns[1:])
+        landed = ["file_name", "line_no", "landed_at"]
+        matched = facts.match_visits(visits, clinics, dates, None, doctors, procedures, more=landed)
+        columns = facts.fact_visit_columns()[1:]
+        return facts.fact_visit_rows(matched).select(*landed, *columns).withColumnRenamed("PatientKey", "PatientID")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Load one micro-batch of landed ``line``s and extracted ``patient``s."""
@@ -75,15 +75,14 @@ class VisitFactStream:
         new = listed.join(self._appended(KNOWN, KNOWN_SCHEMA), "ID", "left_anti")
         self.store.append(new.select("ID", F.col("day").cast("timestamp_ntz").alias("known_at")), KNOWN, batch=epoch)
 
-        before = self.store.find_batch(WAITING, visit_stream.epoch_name(batch_id - 1))
         candidates = self._matched(landed)
+        before = self.store.find_batch(FACT, visit_stream.epoch_name(batch_id - 1))
         if before:
-            candidates = candidates.unionByName(self.store.read(before))
+            candidates = candidates.unionByName(self._waiting_in(before))
         known = self._appended(KNOWN, KNOWN_SCHEMA)
-        waiting = candidates.join(known, F.col("PatientID") == F.col("ID"), "left_anti")
-        self.store.append(waiting, WAITING, batch=epoch)
-        entered = candidates.join(known, F.col("PatientID") == F.col("ID")).drop("ID")
-        self.store.append(entered.select("*", F.greatest("landed_at", "known_at").alias("entered_at")).drop("known_at"), FACT, batch=epoch)
+        entered_at = F.when(F.col("known_at").isNotNull(), F.greatest("landed_at", "known_at"))
+        looked_up = candidates.join(known, F.col("PatientID") == F.col("ID"), "left")
+        self.store.append(looked_up.withColumn("entered_at", entered_at).drop("ID", "known_at"), FACT, batch=epoch)
 
     def start(self, lines: DataFrame, patients: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run over both streams; a restart with the same ``checkpoint`` goes on where it stopped."""
@@ -93,9 +92,12 @@ class VisitFactStream:
 
     def fact(self) -> DataFrame:
         """The visits that have entered."""
-        return self._appended(FACT, f"{VISIT_SCHEMA}, entered_at timestamp_ntz")
+        return self._appended(FACT, FACT_SCHEMA).filter("entered_at IS NOT NULL")
+
+    def _waiting_in(self, batch: str) -> DataFrame:
+        return self.store.read(batch).filter("entered_at IS NULL").drop("entered_at")
 
     def waiting(self) -> DataFrame:
         """The visits that still wait for their patient."""
-        batches = self.store.batches(WAITING)
-        return self.store.read(batches[-1]) if batches else self.spark.createDataFrame([], VISIT_SCHEMA)
+        batches = self.store.batches(FACT)
+        return self._waiting_in(batches[-1]) if batches else self.spark.createDataFrame([], VISIT_SCHEMA)
