@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinic_warehouse.operators.components import components
+from clinic_warehouse.operators.facts import Dim
 from clinic_warehouse.operators.keys import assign_keys
 from clinic_warehouse.schemas import VISIT_VALUES
 
@@ -35,23 +36,28 @@ def _day() -> Column:
     return F.to_date("Date")
 
 
-def count_copies(sent: DataFrame, visits: DataFrame) -> DataFrame:
+def covered_visits(sent: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``visits`` of the clinics' days that files cover; the others are passed over where they are read."""
+    covered = sent.select("Clinic", _day().alias("visit_day")).distinct().checkpoint()
+    days = Dim(covered, covered.count()).side()
+    return visits.withColumn("visit_day", _day()).join(days, ["Clinic", "visit_day"], "left_semi").select("ID", *VISIT_VALUES)
+
+
+def count_copies(sent: DataFrame, held: DataFrame) -> DataFrame:
     """Each different visit of the clinics' days that files cover, with its ``sent`` and ``held`` copies."""
-    covered = sent.select("Clinic", _day().alias("visit_day")).distinct()
-    held = visits.select(*VISIT_VALUES, _day().alias("visit_day")).join(covered, ["Clinic", "visit_day"], "left_semi")
     sides = sent.select(*VISIT_VALUES, F.lit(1).alias("sent"), F.lit(0).alias("held")).unionByName(
         held.select(*VISIT_VALUES, F.lit(0).alias("sent"), F.lit(1).alias("held"))
     )
     return sides.groupBy(*VISIT_VALUES).agg(F.sum("sent").alias("sent"), F.sum("held").alias("held"))
 
 
-def differences(copies: DataFrame, visits: DataFrame) -> DataFrame:
+def differences(copies: DataFrame, held: DataFrame) -> DataFrame:
     """Visits that are missing (without ``ID``) or held beyond what was sent, each with a number ``node``."""
     missing = copies.filter("sent > held").withColumn("copy", F.explode(F.expr("sequence(1, sent - held)")))
     beyond = copies.filter("held > sent").select(*[F.col(c).alias(f"_{c}") for c in VISIT_VALUES], "sent")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VISIT_VALUES]
     by_id = Window.partitionBy(*VISIT_VALUES).orderBy("ID")
-    surplus = visits.join(beyond, same).withColumn("copy", F.row_number().over(by_id)).filter("copy > sent")
+    surplus = held.join(beyond, same).withColumn("copy", F.row_number().over(by_id)).filter("copy > sent")
     both = missing.select(F.lit(None).cast("long").alias("ID"), *VISIT_VALUES).unionByName(surplus.select("ID", *VISIT_VALUES))
     return both.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
@@ -114,8 +120,10 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pair_corrections(differing: DataFrame) -> DataFrame:
     """``held`` and ``sent``: numbers of the visits that are one visit with a value corrected."""
     listed = differing.select("node", "ID", F.explode(_keys()).alias("key"))
-    met = listed.groupBy("key").agg((F.count("ID") > 0).alias("a"), F.bool_or(F.col("ID").isNull()).alias("b")).filter("a AND b")
-    links = listed.join(met, "key", "left_semi").checkpoint()
+    # Counted over each key's rows where they meet, so that visits are shuffled once.
+    by_key = Window.partitionBy("key")
+    counted = listed.withColumns({"held": F.count("ID").over(by_key), "all": F.count(F.lit(1)).over(by_key)})
+    links = counted.filter("held > 0 AND held < all").select("node", "ID", "key").checkpoint()
     groups = components(links.select("node", "key"))
     return (
         links.groupBy("node", "ID")
@@ -129,12 +137,12 @@ def pair_corrections(differing: DataFrame) -> DataFrame:
     )
 
 
-def visit_changes(copies: DataFrame, visits: DataFrame) -> DataFrame:
+def visit_changes(copies: DataFrame, held: DataFrame, top: int) -> DataFrame:
     """Every change the visits table needs: ``change``, ``ID``, and the ``old`` and ``new`` values.
 
-    Updated visits keep their ID; inserted ones get IDs above all others.
+    Updated visits keep their ID; inserted ones get IDs above ``top``, the highest of the whole table.
     """
-    differing = differences(copies, visits)
+    differing = differences(copies, held)
     pairs = pair_corrections(differing)
     values = F.struct(*VISIT_VALUES)
     old = differing.filter("ID IS NOT NULL").select("ID", F.col("node").alias("held"), values.alias("old"))
@@ -142,7 +150,6 @@ def visit_changes(copies: DataFrame, visits: DataFrame) -> DataFrame:
     changed = old.join(pairs, "held", "left").join(new, "sent", "left")
     change = F.when(F.col("new").isNull(), "delete").otherwise("update")
     inserted = new.join(pairs, "sent", "left_anti").withColumn("old", F.lit(None).cast(old.schema["old"].dataType))
-    top = visits.agg(F.max("ID")).first()[0] or 0
     numbered = assign_keys(inserted, ["sent"], "ID", start=top + 1).withColumn("change", F.lit("insert"))
     columns = ["change", "ID", "old", "new"]
     return changed.withColumn("change", change).select(columns).unionByName(numbered.select(columns))

@@ -26,9 +26,10 @@ SUMS = {"visits": "bigint", "list_revenue": "decimal(29,4)", "charges": "bigint"
 APPLIED = "applied"
 
 
-def _summed(rows: DataFrame) -> DataFrame:
+def _summed(rows: DataFrame, *more: str) -> DataFrame:
+    """The sums of each clinic, month and patient. The columns ``more`` must follow from these."""
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in SUMS.items()]
-    return rows.groupBy(*KEY).agg(*sums).filter("visits != 0")
+    return rows.groupBy(*KEY, *more).agg(*sums).filter("visits != 0").drop(*more)
 
 
 def _contributions(matched: DataFrame, sign: int) -> DataFrame:
@@ -37,6 +38,7 @@ def _contributions(matched: DataFrame, sign: int) -> DataFrame:
         "ClinicID",
         F.floor(F.col("DateKey") / 100).cast("int").alias("month"),
         "PatientKey",
+        "Patient",
         F.lit(sign).cast("long").alias("visits"),
         (F.col("ProcedureCharge") * sign).alias("list_revenue"),
         F.when(F.col("Charge").isNotNull(), sign).otherwise(0).cast("long").alias("charges"),
@@ -52,9 +54,15 @@ class MonthlyRevenue:
         self.table = MonthlyTable(store, SCHEMA)
 
     def load(self, visits: SyncedVisits) -> None:
-        """Count all visits once."""
+        """Count all visits once.
+
+        Visits are dealt out by patient, which serves both the look-up of
+        patients and the sums. Those without a patient are not in the fact.
+        """
         applied = max(visits.changes(), default="")
-        self.table.replace(_summed(_contributions(self.build.matched_visits(visits.read()), 1)), **{APPLIED: applied})
+        by_patient = visits.read().filter("Patient IS NOT NULL").repartition("Patient")
+        contributions = _contributions(self.build.matched_visits(by_patient), 1)
+        self.table.replace(_summed(contributions, "Patient"), **{APPLIED: applied})
 
     def refresh(self, visits: SyncedVisits) -> None:
         """Apply the changes since the last call; those already in the report are left out."""
@@ -63,7 +71,7 @@ class MonthlyRevenue:
                 _contributions(self.build.matched_visits(changes.filter(f"{side} IS NOT NULL").select("ID", f"{side}.*")), sign)
                 for side, sign in (("old", -1), ("new", 1))
             ]
-            delta = sides[0].unionByName(sides[1]).checkpoint()
+            delta = sides[0].unionByName(sides[1]).drop("Patient").checkpoint()
             months = [row["month"] for row in delta.select("month").distinct().collect()]
             self.table.replace(_summed(self.table.read(months).unionByName(delta)), months, **{APPLIED: name})
 

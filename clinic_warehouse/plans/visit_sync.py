@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinic_warehouse.operators.visit_sync import count_copies, sync_summary, visit_changes
+from clinic_warehouse.operators.visit_sync import count_copies, covered_visits, sync_summary, visit_changes
 from clinic_warehouse.schemas import VISIT_VALUES
 from clinic_warehouse.sources.monthly import MonthlyTable, month_of
 from clinic_warehouse.sources.store import TableStore
@@ -48,8 +48,10 @@ class SyncedVisits:
         A second sync finds nothing to change. Visits of other days are not touched.
         """
         visits = self.read()
-        copies = count_copies(sent, visits).checkpoint()
-        path, n = self.store.append(visit_changes(copies, visits), CHANGES)
+        held = covered_visits(sent, visits)
+        copies = count_copies(sent, held).checkpoint()
+        top = visits.agg(F.max("ID")).first()[0] or 0
+        path, n = self.store.append(visit_changes(copies, held, top), CHANGES)
         changes = self.store.read(path)
         if n:
             visit = F.coalesce("new", "old")

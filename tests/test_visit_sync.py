@@ -5,8 +5,10 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from test_plans import physical_plan
+
 from clinic_warehouse.operators import facts, reports
-from clinic_warehouse.operators.visit_sync import _keys, most_pairs
+from clinic_warehouse.operators.visit_sync import _keys, covered_visits, most_pairs
 from clinic_warehouse.plans import queries
 from clinic_warehouse.plans.monthly_revenue import MonthlyRevenue
 from clinic_warehouse.plans.visit_sync import SyncedVisits
@@ -111,3 +113,23 @@ def test_keys_are_made_without_text(spark):
     keys = spark.createDataFrame(rows, OPERATIONAL["visits"]).repartition(2).select(_keys().alias("keys"))
     assert sorted(len(r["keys"]) for r in keys.collect()) == [1, 5]
     assert "as string" not in keys._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_visits_of_other_days_are_not_shuffled(spark, scratch):
+    # Made-up visits of two days, of which a file covers one.
+    rows = [(i, dt.datetime(2019, 11, i, 9), 100, i, 1, 1, Decimal(5)) for i in (1, 2)]
+    visits = spark.createDataFrame(rows, OPERATIONAL["visits"])
+    held = covered_visits(visits.filter("ID = 2"), visits)
+    assert "hashpartitioning" not in physical_plan(held)
+    assert [r.ID for r in held.collect()] == [2]
+
+
+def test_revenue_is_loaded_with_one_shuffle_of_visits_and_one_to_write(spark, data_root, scratch, monkeypatch):
+    build = queries.warehouse_build(spark, str(data_root / "sf0.001"), "revenue_plan")
+    build.prepare(("DimClinics", "DimDates", "DimPatients", "DimDoctors", "DimProcedures"))
+    written = []
+    revenue = MonthlyRevenue(build, TableStore(spark, f"{scratch}/revenue"))
+    monkeypatch.setattr(revenue.table, "replace", lambda rows, **_: written.append(physical_plan(rows)))
+    revenue.load(SyncedVisits(build.sources["visits"], TableStore(spark, f"{scratch}/visits")))
+    assert [plan.count("hashpartitioning(Patient") for plan in written] == [1]
+    assert written[0].count("hashpartitioning") == 1
