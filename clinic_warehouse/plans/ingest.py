@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinic_warehouse.operators import landing
+from clinic_warehouse.operators.facts import Dim
 from clinic_warehouse.operators.keys import assign_keys
 from clinic_warehouse.schemas import OPERATIONAL, VISIT_VALUES
 from clinic_warehouse.sources.landing_files import read_landed_files
@@ -67,7 +68,9 @@ def classify_landing(
         path, _ = store.write_version(df, table)
         return store.read(path)
 
-    latest = written(landing.latest_landings(lines), LATEST)
+    path, landed = store.write_version(landing.latest_times(lines), f"{LATEST}_times")
+    times = Dim(store.read(path), landed).side()
+    latest = written(landing.latest_landings(lines, times), LATEST)
     files = written(landing.landed_files(latest, layouts), CLASSIFIED + "_files")
     return LandingRun(written(landing.classify_latest(latest, files, layouts, constants), CLASSIFIED), files)
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from clinic_warehouse.session import ensure_checkpoint_dir
 from clinic_warehouse.sources.store import Files, new_stamp
 
+# Hashes are added in parts of so many bits; a sum of them fits a long for 2 to the power of 41 rows.
+PART_BITS = 22
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "table_name string, row_count bigint, content_hash string"
 
@@ -41,14 +44,23 @@ def _row_hashes(df: DataFrame) -> tuple[Column, Column]:
     return F.xxhash64(*cols, mask), F.xxhash64(F.lit("second hash"), *cols, mask)
 
 
+def _exact_sum(hashes: Column) -> Column:
+    """The sum of 64-bit numbers as a decimal.
+
+    Each number is added in three parts, as plain longs, which is several times
+    faster than adding decimals. The parts are put together once, at the end.
+    """
+    low = F.lit((1 << PART_BITS) - 1)
+    parts = [F.shiftright(hashes, 2 * PART_BITS), F.shiftright(hashes, PART_BITS).bitwiseAND(low), hashes.bitwiseAND(low)]
+    high, middle, rest = (F.coalesce(F.sum(part), F.lit(0)).cast("decimal(19,0)") for part in parts)
+    whole = high * F.lit(Decimal(1 << 2 * PART_BITS)) + middle * F.lit(Decimal(1 << PART_BITS)) + rest
+    return whole.cast("decimal(30,0)")
+
+
 def fingerprint_columns(df: DataFrame) -> list[Column]:
     """Aggregates giving (rows, hash sum 1, hash sum 2) of a table."""
     h1, h2 = _row_hashes(df)
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(h1.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias("h1"),
-        F.coalesce(F.sum(h2.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias("h2"),
-    ]
+    return [F.count(F.lit(1)).alias("rows"), _exact_sum(h1).alias("h1"), _exact_sum(h2).alias("h2")]
 
 
 def content_hash(h1, h2) -> str:

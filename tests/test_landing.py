@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clinic_warehouse.operators import landing
 from clinic_warehouse.plans import ingest
@@ -221,3 +222,12 @@ def test_each_line_is_split_once(spark):
                                   "file_name string, line_no int, landed_at timestamp_ntz, site string, visit_day date, line string")
     plan = landing.bind_fields(lines.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_lines_are_shuffled_once_to_find_the_latest_landings(spark):
+    # Made-up lines: a file that landed twice, the second time with a repeated row.
+    rows = [("a", 1, "old", dt.datetime(2019, 11, 3)), *[("a", 1, "new", dt.datetime(2019, 11, 4))] * 2]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp_ntz")
+    latest = landing.latest_landings(lines, F.broadcast(landing.latest_times(lines).checkpoint()))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert [r.line for r in latest.collect()] == ["new"]

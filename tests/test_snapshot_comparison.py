@@ -1,6 +1,7 @@
 """What changed between two snapshots."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinic_warehouse.sources import snapshots
 
@@ -29,3 +30,12 @@ def test_changes_are_listed_and_swap_with_the_snapshots(spark, scratch, monkeypa
     spark.range(1).write.mode("append").parquet(f"{folders[1]}/shifts")
     with pytest.raises(ValueError, match="manifest"):
         snapshots.compare_snapshots(spark, *folders)
+
+
+def test_fingerprints_add_hashes_exactly_and_not_as_decimals(spark):
+    ends = [-(1 << 63), (1 << 63) - 1, -1, 0, 1, 1 << 22, -(1 << 44), *[(1 << 63) - 5] * 9]
+    numbers = spark.createDataFrame([(n,) for n in ends], "n long")
+    total = numbers.agg(snapshots._exact_sum(F.col("n")).alias("total"))
+    assert int(total.first()["total"]) == sum(ends)
+    assert int(numbers.filter("n = 7").agg(snapshots._exact_sum(F.col("n"))).first()[0]) == 0
+    assert "cast(n" not in total._jdf.queryExecution().optimizedPlan().toString()
